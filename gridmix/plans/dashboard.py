@@ -111,3 +111,132 @@ def current_mix_region(
 def duplicate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated (region, instant, sector) points of the published table."""
     return repeated_points(store(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the dashboard queries, over the tables registered
+# as views under their names; tests compare each query with it.
+
+STACKED_MIX_OF_REGION_SQL = """
+WITH g AS (
+  SELECT date_heure, region, filiere, SUM(consommation) AS consommation
+  FROM mix_store WHERE region = 'Auvergne-Rhône-Alpes'
+  GROUP BY date_heure, region, filiere
+), o AS (
+  SELECT *, COALESCE(SUM(COALESCE(consommation, 0)) OVER (
+      PARTITION BY region, date_heure
+      ORDER BY CASE filiere WHEN 'eolien_mw' THEN 0 WHEN 'solaire_mw' THEN 1
+                            WHEN 'hydraulique_mw' THEN 2 ELSE 3 END, filiere
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stack_lower
+  FROM g
+)
+SELECT date_heure, region, filiere, consommation, stack_lower,
+       stack_lower + COALESCE(consommation, 0) AS stack_upper
+FROM o
+"""
+
+STACKED_MIX_ALL_REGIONS_SQL = """
+WITH g AS (
+  SELECT region, date_heure, filiere, SUM(consommation) AS consommation
+  FROM mix_store WHERE region IS NOT NULL
+  GROUP BY region, date_heure, filiere
+), o AS (
+  SELECT *, COALESCE(SUM(COALESCE(consommation, 0)) OVER (
+      PARTITION BY region, date_heure
+      ORDER BY CASE filiere WHEN 'eolien_mw' THEN 0 WHEN 'solaire_mw' THEN 1
+                            WHEN 'hydraulique_mw' THEN 2 ELSE 3 END, filiere
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stack_lower
+  FROM g
+)
+SELECT region, date_heure, filiere, consommation, stack_lower,
+       stack_lower + COALESCE(consommation, 0) AS stack_upper
+FROM o
+"""
+
+REGION_LIST_SQL = "SELECT DISTINCT region FROM mix_store"
+
+ROWS_OF_REGION_SQL = """
+SELECT date_heure, region, filiere, consommation FROM mix_store
+WHERE region = 'Auvergne-Rhône-Alpes'
+"""
+
+SERIES_OF_REGION_SQL = """
+SELECT filiere,
+       list({'date_heure': date_heure, 'consommation': consommation}
+            ORDER BY date_heure ASC NULLS FIRST, consommation ASC NULLS FIRST) AS points
+FROM mix_store WHERE region = 'Auvergne-Rhône-Alpes'
+GROUP BY filiere
+"""
+
+SERIES_ALL_REGIONS_SQL = """
+SELECT region, filiere,
+       list({'date_heure': date_heure, 'consommation': consommation}
+            ORDER BY date_heure ASC NULLS FIRST, consommation ASC NULLS FIRST) AS points
+FROM mix_store WHERE region IS NOT NULL
+GROUP BY region, filiere
+"""
+
+REPEATED_POINTS_SQL = """
+SELECT region, date_heure, filiere, COUNT(*) AS copies,
+       COUNT(DISTINCT consommation) + MAX(CASE WHEN consommation IS NULL THEN 1 ELSE 0 END)
+         AS distinct_values
+FROM mix_store
+GROUP BY region, date_heure, filiere
+HAVING COUNT(*) >= 2
+"""
+
+NEWEST_PARQUET_MIX_OF_REGION_SQL = """
+WITH s AS (
+  SELECT snapshot_id FROM (
+    SELECT DISTINCT snapshot_id, published_at FROM snapshots
+    WHERE status = 'complete' AND file_format = 'parquet')
+  ORDER BY published_at DESC, snapshot_id DESC LIMIT 1
+), r AS (
+  SELECT * FROM readings
+  WHERE snapshot_id = (SELECT snapshot_id FROM s)
+    AND date_heure >= TIMESTAMPTZ '2023-12-31 23:00:00+00'
+    AND date_heure < TIMESTAMPTZ '2024-12-31 23:00:00+00'
+    AND region = 'Auvergne-Rhône-Alpes'
+), l AS (
+  SELECT date_heure, region, 'eolien_mw' AS filiere, eolien_mw AS consommation FROM r
+  UNION ALL SELECT date_heure, region, 'solaire_mw', solaire_mw FROM r
+  UNION ALL SELECT date_heure, region, 'hydraulique_mw', hydraulique_mw FROM r
+), g AS (
+  SELECT date_heure, region, filiere, SUM(consommation) AS consommation
+  FROM l GROUP BY date_heure, region, filiere
+), o AS (
+  SELECT *, COALESCE(SUM(COALESCE(consommation, 0)) OVER (
+      PARTITION BY region, date_heure
+      ORDER BY CASE filiere WHEN 'eolien_mw' THEN 0 WHEN 'solaire_mw' THEN 1
+                            WHEN 'hydraulique_mw' THEN 2 ELSE 3 END
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stack_lower
+  FROM g
+)
+SELECT date_heure, region, filiere, consommation, stack_lower,
+       stack_lower + COALESCE(consommation, 0) AS stack_upper
+FROM o
+"""
+
+CURRENT_MIX_OF_REGION_SQL = """
+WITH c AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (
+        PARTITION BY r.region, r.date_heure
+        ORDER BY s.published_at DESC, r.snapshot_id DESC, r.row_no DESC) AS rn
+    FROM readings r
+    JOIN (SELECT DISTINCT snapshot_id, published_at FROM snapshots
+          WHERE status = 'complete') s USING (snapshot_id)
+    WHERE r.region IS NOT NULL AND r.date_heure IS NOT NULL)
+  WHERE rn = 1 AND region = 'Auvergne-Rhône-Alpes'
+    AND date_heure >= TIMESTAMPTZ '2023-12-31 23:00:00+00'
+    AND date_heure < TIMESTAMPTZ '2024-12-31 23:00:00+00'
+)
+SELECT date_heure, 'eolien_mw' AS filiere, eolien_mw AS consommation,
+       0.0 AS stack_lower, COALESCE(eolien_mw, 0) AS stack_upper FROM c
+UNION ALL
+SELECT date_heure, 'solaire_mw', solaire_mw, COALESCE(eolien_mw, 0),
+       COALESCE(eolien_mw, 0) + COALESCE(solaire_mw, 0) FROM c
+UNION ALL
+SELECT date_heure, 'hydraulique_mw', hydraulique_mw,
+       COALESCE(eolien_mw, 0) + COALESCE(solaire_mw, 0),
+       COALESCE(eolien_mw, 0) + COALESCE(solaire_mw, 0) + COALESCE(hydraulique_mw, 0) FROM c
+"""

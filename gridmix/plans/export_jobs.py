@@ -234,3 +234,76 @@ def exports_to_wide(
     matched to its own download's header."""
     parsed = parse_many_exports(read_table(spark, tables_dir, "export_lines"), config)
     return lenient_rows(parsed.where(~F.col("too_many")), config)
+
+
+# Reference SQL (DuckDB) for the parquet export jobs, over the tables
+# registered as views under their names; tests compare each job with it.
+
+_YEAR_2024_BERLIN = """
+  date_heure >= TIMESTAMPTZ '2023-12-31 23:00:00+00'
+  AND date_heure < TIMESTAMPTZ '2024-12-31 23:00:00+00'
+"""
+
+NEWEST_PARQUET_EXPORT_LONG_SQL = f"""
+WITH s AS (
+  SELECT snapshot_id FROM (
+    SELECT DISTINCT snapshot_id, published_at FROM snapshots
+    WHERE status = 'complete' AND file_format = 'parquet')
+  ORDER BY published_at DESC, snapshot_id DESC LIMIT 1
+), r AS (
+  SELECT * FROM readings WHERE snapshot_id = (SELECT snapshot_id FROM s) AND {_YEAR_2024_BERLIN}
+)
+SELECT date_heure, region, 'eolien_mw' AS filiere, eolien_mw AS consommation FROM r
+UNION ALL SELECT date_heure, region, 'solaire_mw', solaire_mw FROM r
+UNION ALL SELECT date_heure, region, 'hydraulique_mw', hydraulique_mw FROM r
+"""
+
+ALL_READINGS_LONG_OF_YEAR_SQL = f"""
+WITH r AS (SELECT * FROM readings WHERE {_YEAR_2024_BERLIN})
+SELECT snapshot_id, row_no, date_heure, region, 'eolien_mw' AS filiere,
+       eolien_mw AS consommation FROM r
+UNION ALL SELECT snapshot_id, row_no, date_heure, region, 'solaire_mw', solaire_mw FROM r
+UNION ALL SELECT snapshot_id, row_no, date_heure, region, 'hydraulique_mw', hydraulique_mw FROM r
+"""
+
+COMPLETE_PARQUET_HISTORY_LONG_SQL = f"""
+WITH r AS (
+  SELECT * FROM readings
+  WHERE snapshot_id IN (SELECT snapshot_id FROM snapshots
+                        WHERE status = 'complete' AND file_format = 'parquet')
+    AND {_YEAR_2024_BERLIN}
+)
+SELECT snapshot_id, date_heure, region, 'eolien_mw' AS filiere, eolien_mw AS consommation
+FROM r
+UNION ALL SELECT snapshot_id, date_heure, region, 'solaire_mw', solaire_mw FROM r
+UNION ALL SELECT snapshot_id, date_heure, region, 'hydraulique_mw', hydraulique_mw FROM r
+"""
+
+_CURRENT_ROWS = """
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (
+        PARTITION BY r.region, r.date_heure
+        ORDER BY s.published_at DESC, r.snapshot_id DESC, r.row_no DESC) AS rn
+    FROM readings r
+    JOIN (SELECT DISTINCT snapshot_id, published_at FROM snapshots
+          WHERE status = 'complete') s USING (snapshot_id)
+    WHERE r.region IS NOT NULL AND r.date_heure IS NOT NULL)
+  WHERE rn = 1
+"""
+
+CURRENT_LONG_OF_YEAR_SQL = f"""
+WITH r AS (SELECT * FROM ({_CURRENT_ROWS}) WHERE {_YEAR_2024_BERLIN})
+SELECT region, date_heure, 'eolien_mw' AS filiere, eolien_mw AS consommation FROM r
+UNION ALL SELECT region, date_heure, 'solaire_mw', solaire_mw FROM r
+UNION ALL SELECT region, date_heure, 'hydraulique_mw', hydraulique_mw FROM r
+"""
+
+STORE_UPSERTED_WITH_NEWEST_PARQUET_SQL = f"""
+WITH n AS ({NEWEST_PARQUET_EXPORT_LONG_SQL})
+SELECT * FROM n
+UNION ALL
+SELECT m.date_heure, m.region, m.filiere, m.consommation FROM mix_store m
+WHERE NOT EXISTS (
+  SELECT 1 FROM n WHERE n.region = m.region AND n.date_heure = m.date_heure
+                    AND n.filiere = m.filiere)
+"""

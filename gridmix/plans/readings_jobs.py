@@ -175,3 +175,130 @@ def render_export_csv(
         F.lit(0).cast("long").alias("line_no"), F.lit(";".join(EXPORT_LABELS)).alias("line")
     )
     return header.unionByName(body)
+
+
+# Reference SQL (DuckDB) for the readings queries, over the tables registered
+# as views under their names; tests compare each query with it.
+
+_CURRENT_ROWS = """
+  SELECT * EXCLUDE (rn, published_at) FROM (
+    SELECT r.*, s.published_at, row_number() OVER (
+        PARTITION BY r.region, r.date_heure
+        ORDER BY s.published_at DESC, r.snapshot_id DESC, r.row_no DESC) AS rn
+    FROM readings r
+    JOIN (SELECT DISTINCT snapshot_id, published_at FROM snapshots
+          WHERE status = 'complete') s USING (snapshot_id)
+    WHERE r.region IS NOT NULL AND r.date_heure IS NOT NULL)
+  WHERE rn = 1
+"""
+
+CURRENT_READINGS_SQL = f"""
+SELECT region, date_heure, snapshot_id, row_no, thermique_mw, nucleaire_mw, eolien_mw,
+       solaire_mw, hydraulique_mw, pompage_mw, bioenergies_mw
+FROM ({_CURRENT_ROWS})
+"""
+
+MISSING_QUARTER_HOURS_SQL = f"""
+WITH c AS ({_CURRENT_ROWS}), a AS (
+  SELECT region, MIN(date_heure) AS first_instant, MAX(date_heure) AS last_instant,
+         COUNT(DISTINCT date_heure) AS present,
+         CAST(FLOOR(epoch(MAX(date_heure)) / 900) - CEIL(epoch(MIN(date_heure)) / 900) + 1
+              AS BIGINT) AS expected
+  FROM c GROUP BY region
+)
+SELECT region, first_instant, last_instant, present, expected, expected - present AS missing
+FROM a
+"""
+
+ALL_SECTORS_LONG_SQL = "\nUNION ALL\n".join(
+    f"SELECT snapshot_id, row_no, date_heure, region, '{m}' AS filiere, {m} AS consommation "
+    "FROM readings"
+    for m in PARQUET_MEASURES
+)
+
+KEPT_SECTORS_LONG_SQL = """
+SELECT snapshot_id, row_no, date_heure, region, 'eolien_mw' AS filiere,
+       eolien_mw AS consommation FROM readings
+UNION ALL SELECT snapshot_id, row_no, date_heure, region, 'solaire_mw', solaire_mw FROM readings
+UNION ALL SELECT snapshot_id, row_no, date_heure, region, 'hydraulique_mw', hydraulique_mw
+FROM readings
+"""
+
+READINGS_OF_YEAR_SQL = """
+SELECT * FROM readings
+WHERE date_heure >= TIMESTAMPTZ '2023-12-31 23:00:00+00'
+  AND date_heure < TIMESTAMPTZ '2024-12-31 23:00:00+00'
+"""
+
+ALL_READINGS_SQL = "SELECT * FROM readings"
+
+LOCAL_TIME_TEXT_SQL = """
+SELECT DISTINCT date_heure,
+  strftime(timezone('Europe/Berlin', date_heure), '%Y-%m-%dT%H:%M:%S')
+  || CASE WHEN timezone('Europe/Berlin', date_heure) - timezone('UTC', date_heure)
+              = INTERVAL 2 HOUR THEN '+02:00' ELSE '+01:00' END AS text
+FROM readings WHERE date_heure IS NOT NULL
+"""
+
+_NEWEST_PARQUET = """
+  SELECT snapshot_id FROM (
+    SELECT DISTINCT snapshot_id, published_at FROM snapshots
+    WHERE status = 'complete' AND file_format = 'parquet')
+  ORDER BY published_at DESC, snapshot_id DESC LIMIT 1
+"""
+
+REGIONS_IN_ARRIVAL_ORDER_SQL = f"""
+SELECT region, MIN(row_no) AS first_row_no,
+       CAST(row_number() OVER (ORDER BY MIN(row_no)) AS INTEGER) AS position
+FROM readings WHERE snapshot_id = ({_NEWEST_PARQUET})
+GROUP BY region
+"""
+
+NEWEST_COMPLETE_SNAPSHOT_SQL = """
+SELECT snapshot_id, published_at, file_format FROM (
+  SELECT DISTINCT snapshot_id, published_at, file_format FROM snapshots
+  WHERE status = 'complete')
+ORDER BY published_at DESC, snapshot_id DESC LIMIT 1
+"""
+
+REGION_SPELLING_VARIANTS_SQL = """
+WITH v AS (
+  SELECT region, lower(trim(nfc_normalize(region))) AS folded, COUNT(*) AS rows
+  FROM readings WHERE region IS NOT NULL GROUP BY region
+)
+SELECT region, folded, rows FROM v
+WHERE folded IN (SELECT folded FROM v GROUP BY folded HAVING COUNT(*) >= 2)
+"""
+
+_TWO_NEWEST_PARQUET = """
+  SELECT snapshot_id, row_number() OVER (ORDER BY published_at DESC, snapshot_id DESC) AS k
+  FROM (SELECT DISTINCT snapshot_id, published_at FROM snapshots
+        WHERE status = 'complete' AND file_format = 'parquet')
+"""
+
+REVISION_CHANGES_SQL = f"""
+WITH p AS ({_TWO_NEWEST_PARQUET}),
+last AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT r.*, row_number() OVER (
+        PARTITION BY r.snapshot_id, r.region, r.date_heure ORDER BY r.row_no DESC) AS rn
+    FROM readings r
+    WHERE r.region IS NOT NULL AND r.date_heure IS NOT NULL
+      AND r.snapshot_id IN (SELECT snapshot_id FROM p WHERE k <= 2))
+  WHERE rn = 1
+),
+a AS (SELECT * FROM last WHERE snapshot_id = (SELECT snapshot_id FROM p WHERE k = 2)),
+b AS (SELECT * FROM last WHERE snapshot_id = (SELECT snapshot_id FROM p WHERE k = 1))
+SELECT COALESCE(a.region, b.region) AS region, COALESCE(a.date_heure, b.date_heure) AS date_heure,
+  CASE WHEN a.region IS NULL THEN 'added' WHEN b.region IS NULL THEN 'removed'
+       ELSE 'changed' END AS change
+FROM a FULL OUTER JOIN b ON a.region = b.region AND a.date_heure = b.date_heure
+WHERE a.region IS NULL OR b.region IS NULL
+   OR a.thermique_mw IS DISTINCT FROM b.thermique_mw
+   OR a.nucleaire_mw IS DISTINCT FROM b.nucleaire_mw
+   OR a.eolien_mw IS DISTINCT FROM b.eolien_mw
+   OR a.solaire_mw IS DISTINCT FROM b.solaire_mw
+   OR a.hydraulique_mw IS DISTINCT FROM b.hydraulique_mw
+   OR a.pompage_mw IS DISTINCT FROM b.pompage_mw
+   OR a.bioenergies_mw IS DISTINCT FROM b.bioenergies_mw
+"""

@@ -27,3 +27,7 @@ def store_table_scan(
     rows = read_table(spark, tables_dir, "mix_store").select(*LONG_COLUMNS)
     publish(rows, table, (REGION,))
     return read_store(spark, table)
+
+
+# Reference SQL (DuckDB): the published table holds exactly the input rows.
+STORED_LONG_ROWS_SQL = "SELECT date_heure, region, filiere, consommation FROM mix_store"
