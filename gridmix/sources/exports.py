@@ -31,7 +31,7 @@ from gridmix.functions.delimited import (
 )
 from gridmix.functions.headers import normalize_label
 from gridmix.functions.times import is_offsetless, parse_instant
-from gridmix.session import join_small
+from gridmix.session import join_small, spread
 
 LINE_COLUMNS = ("snapshot_id", "line_no", "line")
 
@@ -161,9 +161,9 @@ def parse_fields(
     for m in config.sectors:
         if m in values:
             bad_measure = bad_measure | (F.col(_field_column(m)).isNotNull() & values[m].isNull())
-    return texts.select(
-        *LINE_COLUMNS,
-        "n_fields",
+    parsed = F.struct(
+        *[F.col(c).alias(c) for c in LINE_COLUMNS],
+        F.col("n_fields").alias("n_fields"),
         F.col(_field_column(REGION_LABEL_NAME)).alias(REGION),
         F.col(_field_column(TIME)).alias("date_text"),
         instant.alias(TIME),
@@ -172,11 +172,16 @@ def parse_fields(
         (F.col(_field_column(TIME)).isNotNull() & instant.isNull()).alias("bad_time"),
         bad_measure.alias("bad_measure"),
     )
+    # Emitting the parsed row through a one-element generator keeps every
+    # later predicate above the parse: Spark would otherwise push a filter on
+    # a parsed column below the projection and inline the whole parse into
+    # it, splitting each line again for every reference.
+    return texts.select(F.inline(F.array(parsed)))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, cleaned."""
-    return clean_lines(lines.where(F.col("line_no") > 0)).where(F.col("text") != "")
+    """Non-blank lines after the header, cleaned, spread for parsing."""
+    return spread(clean_lines(lines.where(F.col("line_no") > 0)).where(F.col("text") != ""))
 
 
 def strict_rows(parsed: DataFrame, config: ExportConfig = ExportConfig()) -> DataFrame:
