@@ -82,10 +82,14 @@ def stream_readings_to_long_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder exists (resolving a path lists it, no job runs)."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+    return True
 
 
 def upsert_batch(
