@@ -34,18 +34,15 @@ def stack_bands(
     bands and ``stack_upper`` adds the band's own value, nulls counting as 0.
     A null ``x`` forms its own instant.
 
-    One shuffle: the data is hash-partitioned on (keys, x) once, and both the
-    duplicate-summing aggregate and the stacking window reuse that layout.
-    Partitioning on the instant as well as the region keeps a large region
-    spread across many tasks.
+    Repeats are summed with a partial aggregate before the first shuffle, so
+    a point copied many times is collapsed on the map side instead of landing
+    on one task; the stacking window then shuffles the summed rows on
+    (keys, x). Both shuffles key on the instant as well as the region, which
+    keeps a large region spread across many tasks.
     """
     keys = list(keys)
     instant = keys + [x]
-    summed = (
-        df.repartition(*instant)
-        .groupBy(*instant, category)
-        .agg(F.sum(y).alias(y))
-    )
+    summed = df.groupBy(*instant, category).agg(F.sum(y).alias(y))
     w = Window.partitionBy(*instant).orderBy(sector_rank(category, order), F.col(category))
     own = F.coalesce(F.col(y), F.lit(0.0))
     lower = F.coalesce(
@@ -78,8 +75,9 @@ def collect_series(
 
 
 def distinct_values(df: DataFrame, col: str = REGION) -> DataFrame:
-    """Distinct values of ``col`` as stored, null included as one row."""
-    return df.select(col).distinct()
+    """Distinct values of ``col`` as stored, null included as one row, in
+    ascending order with null last (the sort runs on the distinct values)."""
+    return df.select(col).distinct().orderBy(F.col(col).asc_nulls_last())
 
 
 def first_seen(df: DataFrame, col: str = REGION, order_col: str = "row_no") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.config import LONG_SCHEMA, PUBLISHED_TABLE, ExportConfig
+from gridmix.config import LONG_SCHEMA, ExportConfig
 from gridmix.operators.revisions import complete_snapshots
 from gridmix.plans.export_jobs import (
     csv_lines_to_long,

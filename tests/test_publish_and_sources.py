@@ -104,7 +104,8 @@ def test_export_to_long_plan_has_no_shuffle_or_python(spark, small):
     assert "PushedFilters: [IsNotNull(snapshot_id), IsNotNull(date_heure)" in plan
 
 
-def test_regional_mix_reads_one_region_and_shuffles_once(spark, small):
+def test_regional_mix_reads_one_region_and_sums_repeats_before_shuffling(spark, small):
     plan = dashboard.regional_mix(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
     assert "EqualTo(region,Auvergne-Rhône-Alpes)" in plan
+    scan_side = plan[plan.rindex("Exchange"):]
+    assert "partial_sum" in scan_side
