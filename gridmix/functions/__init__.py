@@ -1,0 +1 @@
+"""Column expressions: header names, delimited fields and times."""

@@ -1,0 +1 @@
+"""DataFrame operators: filters, reshaping, stacking and series, revisions, audits."""

@@ -1,0 +1 @@
+"""Jobs over a folder of tables, composed from the operators."""

@@ -1,0 +1 @@
+"""Outputs: atomically published catalog tables and JDBC tables."""

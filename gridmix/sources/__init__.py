@@ -1,0 +1 @@
+"""Inputs: stored CSV export lines, the published table and remote exports."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: refresh, append and upsert as downloads arrive."""

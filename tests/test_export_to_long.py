@@ -1,4 +1,8 @@
-"""The CSV export-to-long transform on small exports built in the tests."""
+"""The CSV export-to-long transform on small exports built in the tests.
+
+Every export line in this module is made up for the tests, including the
+deliberately broken ones.
+"""
 
 from __future__ import annotations
 
