@@ -96,6 +96,14 @@ def refresh_latest(
 
     records = file_stream(spark, manifest_folder, MANIFEST_SCHEMA, manifest_glob)
     run_to_completion(records.writeStream.foreachBatch(handle), checkpoint)
+    if published_snapshot(spark, table) is None:
+        # The stream had nothing new, but the table is not (or no longer) the
+        # refresh's output, e.g. another job replaced it: publish the newest
+        # complete download of the whole manifest.
+        reader = spark.read.schema(MANIFEST_SCHEMA)
+        if manifest_glob:
+            reader = reader.option("pathGlobFilter", manifest_glob)
+        handle(reader.parquet(manifest_folder), -1)
     if not spark.catalog.tableExists(table):
         return spark.createDataFrame([], LONG_SCHEMA)
     return read_store(spark, table)

@@ -144,6 +144,12 @@ def test_refresh_follows_newest_complete_and_never_rolls_back(spark, small):
     refresh_latest(spark, folder, small, ck, config=config)
     assert published_snapshot(spark, table)[1] == newest
 
+    # Another job replaced the table: the next run restores the newest download.
+    publish(spark.read.parquet(f"{small}/mix_store.parquet"), table)
+    restored = refresh_latest(spark, folder, small, ck, config=config)
+    assert published_snapshot(spark, table)[1] == newest
+    assert rows(restored) == rows(expected)
+
 
 def test_refresh_failure_keeps_previous_table(spark, small):
     table = "refresh_fail.production_mix"
