@@ -60,28 +60,8 @@ EXPORT_LABELS = (
 # Names a CSV header must contain after normalisation.
 REQUIRED_NAMES = (REGION_LABEL_NAME, TIME) + CSV_MEASURES
 
-# Field texts read as missing values (the pandas read_csv default set).
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
+# Field texts read as missing values.
+NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>")
 
 DEFAULT_REGION = "Auvergne-Rhône-Alpes"
 DEFAULT_YEAR = 2024

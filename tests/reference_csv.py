@@ -13,10 +13,7 @@ from zoneinfo import ZoneInfo
 import duckdb
 
 BERLIN = ZoneInfo("Europe/Berlin")
-NULL_TEXTS = {
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-}
+NULL_TEXTS = {"", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>"}
 REQUIRED = ["région", "date_heure", "thermique_mw", "nucléaire_mw", "eolien_mw",
             "solaire_mw", "hydraulique_mw", "pompage_mw", "bioénergies_mw"]
 KEPT = ["eolien_mw", "solaire_mw", "hydraulique_mw"]
