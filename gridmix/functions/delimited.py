@@ -21,10 +21,27 @@ BOM = "\ufeff"
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+# Characters that keep a one-character Java split pattern off its literal
+# fast path.
+REGEX_META = ".$|()[{^?*+\\"
+
+
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop a trailing carriage return, and a byte-order mark at file start."""
-    text = F.regexp_replace(line, "\r$", "")
-    return F.when(line_no == 0, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
+    text = F.when(
+        line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)
+    ).otherwise(line)
+    return F.when(
+        (line_no == 0) & text.startswith(BOM), F.substring(text, F.lit(2), F.length(text))
+    ).otherwise(text)
+
+
+def split_pattern(sep: str) -> str:
+    """Java pattern matching ``sep`` literally; a plain one-character
+    separator is passed as is so the split takes its no-regex fast path."""
+    if len(sep) == 1 and sep not in REGEX_META:
+        return sep
+    return "\\Q" + sep + "\\E"
 
 
 def split_raw(line: Column, sep: str = DELIMITER) -> Column:
@@ -38,7 +55,8 @@ def split_raw(line: Column, sep: str = DELIMITER) -> Column:
     q = "\\Q" + sep + "\\E"
     field_pattern = q + r'("(?:[^"]++|"")*+"(?=' + q + r"|$)|(?:(?!" + q + r").)*+)"
     quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field_pattern), 1)
-    return F.when(F.instr(line, '"') == 0, F.split(line, q, -1)).otherwise(quoted)
+    plain = F.split(line, split_pattern(sep), -1)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
 def unquote(field: Column) -> Column:

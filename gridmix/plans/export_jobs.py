@@ -96,14 +96,15 @@ def csv_lines_to_long(
     the quarantine instead of the output. A download with no line at all
     gives an empty table.
     """
-    parsed = parse_single_export(lines, config)
+    kept = [m for m in config.measures if m in set(config.sectors)]
+    parsed = parse_single_export(lines, config, kept)
     if parsed is None:
         return spark.createDataFrame([], LONG_SCHEMA), None
     if strict:
         wide, bad = strict_rows(parsed, config), None
     else:
         wide, bad = lenient_rows(parsed, config), quarantine(parsed)
-    return generated_long(wide, config.measures, config), bad
+    return generated_long(wide, kept, config), bad
 
 
 def parquet_rows_to_long(readings: DataFrame, config: ExportConfig = DEFAULT) -> DataFrame:
@@ -221,7 +222,7 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Every data line of a loadable CSV download that strict loading would
     reject, with the first reason: too_many_fields, bad_time, bad_measure."""
-    parsed = parse_many_exports(read_table(spark, tables_dir, "export_lines"), config)
+    parsed = parse_many_exports(read_table(spark, tables_dir, "export_lines"), config, measures=())
     bad = quarantine(parsed, ("too_many_fields", "bad_time", "bad_measure"))
     publish(bad, table)
     return spark.table(table)

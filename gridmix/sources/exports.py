@@ -126,16 +126,24 @@ def _field_column(n: str) -> str:
 
 
 def parse_fields(
-    data: DataFrame, index: FieldIndex, config: ExportConfig = ExportConfig()
+    data: DataFrame,
+    index: FieldIndex,
+    config: ExportConfig = ExportConfig(),
+    measures: Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed values and problem flags for data lines.
 
     Output: snapshot_id, line_no, line, n_fields, region, date_text,
-    date_heure, one double per measure, and the flags too_many, bad_time,
-    bad_measure (kept sectors only). Text that is neither a number nor a
-    null token becomes null here; strict callers turn the flags into errors.
+    date_heure, one double per parsed measure (``measures``, default all),
+    and the flags too_many, bad_time, bad_measure (kept sectors only). Text
+    that is neither a number nor a null token becomes null here; strict
+    callers turn the flags into errors. Jobs that keep only some sectors
+    parse only those.
     """
-    wanted = [REGION_LABEL_NAME, TIME, *config.measures]
+    measures = list(config.measures if measures is None else measures)
+    checked = [m for m in config.sectors if m in config.measures]
+    measures += [m for m in checked if m not in measures]
+    wanted = [REGION_LABEL_NAME, TIME, *measures]
     split = data.select(
         *LINE_COLUMNS,
         split_raw(F.col("text"), config.delimiter).alias("_fields"),
@@ -156,18 +164,17 @@ def parse_fields(
         ],
     )
     instant = parse_instant(F.col(_field_column(TIME)), config.zone)
-    values = {m: parse_number(F.col(_field_column(m))) for m in config.measures}
+    values = {m: parse_number(F.col(_field_column(m))) for m in measures}
     bad_measure = F.lit(False)
-    for m in config.sectors:
-        if m in values:
-            bad_measure = bad_measure | (F.col(_field_column(m)).isNotNull() & values[m].isNull())
+    for m in checked:
+        bad_measure = bad_measure | (F.col(_field_column(m)).isNotNull() & values[m].isNull())
     parsed = F.struct(
         *[F.col(c).alias(c) for c in LINE_COLUMNS],
         F.col("n_fields").alias("n_fields"),
         F.col(_field_column(REGION_LABEL_NAME)).alias(REGION),
         F.col(_field_column(TIME)).alias("date_text"),
         instant.alias(TIME),
-        *[values[m].alias(m) for m in config.measures],
+        *[values[m].alias(m) for m in measures],
         (F.col("n_fields") > F.col("_header_fields")).alias("too_many"),
         (F.col(_field_column(TIME)).isNotNull() & instant.isNull()).alias("bad_time"),
         bad_measure.alias("bad_measure"),
@@ -196,7 +203,7 @@ def strict_rows(parsed: DataFrame, config: ExportConfig = ExportConfig()) -> Dat
         .otherwise(F.col(TIME))
     )
     return parsed.select(
-        "snapshot_id", "line_no", REGION, checked.alias(TIME), *config.measures
+        "snapshot_id", "line_no", REGION, checked.alias(TIME), *_measures_in(parsed, config)
     )
 
 
@@ -209,10 +216,14 @@ def lenient_rows(parsed: DataFrame, config: ExportConfig = ExportConfig()) -> Da
     """
     instant = F.when(~F.col("too_many"), F.col(TIME))
     return parsed.select(
-        "snapshot_id", "line_no", REGION, instant.alias(TIME), *config.measures
+        "snapshot_id", "line_no", REGION, instant.alias(TIME), *_measures_in(parsed, config)
     )
 
 
+def _measures_in(parsed: DataFrame, config: ExportConfig) -> list[str]:
+    return [m for m in config.measures if m in parsed.columns]
+
+
 def quarantine(parsed: DataFrame, reasons: Sequence[str] = ("too_many_fields",)) -> DataFrame:
     """Lines that cannot be loaded strictly, with the first reason that applies."""
     reason = F.lit(None).cast("string")
@@ -248,18 +259,21 @@ def single_export_header(lines: DataFrame, config: ExportConfig = ExportConfig()
 
 
 def parse_single_export(
-    lines: DataFrame, config: ExportConfig = ExportConfig()
+    lines: DataFrame, config: ExportConfig = ExportConfig(), measures: Sequence[str] | None = None
 ) -> DataFrame | None:
     """Parsed data lines of one download, its header checked on the driver."""
     names = single_export_header(lines, config)
     if names is None:
         return None
     index = literal_index(names, [REGION_LABEL_NAME, TIME, *config.measures])
-    return parse_fields(data_lines(lines), index, config)
+    return parse_fields(data_lines(lines), index, config, measures)
 
 
 def parse_many_exports(
-    lines: DataFrame, config: ExportConfig = ExportConfig(), only_ok: bool = True
+    lines: DataFrame,
+    config: ExportConfig = ExportConfig(),
+    only_ok: bool = True,
+    measures: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parsed data lines of many downloads, each matched to its own header.
 
@@ -273,7 +287,7 @@ def parse_many_exports(
     headers = headers.select("snapshot_id", "names", "n_fields")
     joined = join_small(data_lines(lines), headers, "snapshot_id")
     index = joined_index([REGION_LABEL_NAME, TIME, *config.measures])
-    return parse_fields(joined, index, config)
+    return parse_fields(joined, index, config, measures)
 
 
 def line_stats(lines: DataFrame, config: ExportConfig = ExportConfig()) -> DataFrame:
@@ -330,7 +344,7 @@ def line_stats(lines: DataFrame, config: ExportConfig = ExportConfig()) -> DataF
 
 def time_texts(lines: DataFrame, config: ExportConfig = ExportConfig()) -> DataFrame:
     """Distinct time texts of all loadable downloads, parsed: text, instant, ok."""
-    parsed = parse_many_exports(lines, config)
+    parsed = parse_many_exports(lines, config, measures=())
     texts = parsed.select(F.col("date_text").alias("text")).where(F.col("text").isNotNull())
     distinct = texts.distinct()
     instant = parse_instant(F.col("text"), config.zone)

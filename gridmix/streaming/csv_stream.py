@@ -40,11 +40,10 @@ def _read_outputs(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def csv_batch_outputs(lines: DataFrame, config: ExportConfig):
     """Long rows, quarantine and header faults of a set of whole downloads."""
-    parsed = parse_many_exports(lines, config)
+    kept = [m for m in config.measures if m in set(config.sectors)]
+    parsed = parse_many_exports(lines, config, measures=kept)
     wide = lenient_rows(parsed, config)
-    long = generated_long(
-        wide, config.measures, config, ids=("snapshot_id", "line_no", "date_heure", "region")
-    )
+    long = generated_long(wide, kept, config, ids=("snapshot_id", "line_no", "date_heure", "region"))
     faults = header_check(lines, config).where(~F.col("ok"))
     return long, quarantine(parsed), faults
 

@@ -23,7 +23,13 @@ from gridmix.operators.reshape import to_long
 from gridmix.operators.revisions import complete_snapshots, newest_per_key, revision_order
 from gridmix.operators.filters import filter_year
 from gridmix.session import join_small, read_table
-from gridmix.streaming.common import READINGS_SCHEMA, file_stream, run_to_completion, stream_home
+from gridmix.streaming.common import (
+    READINGS_SCHEMA,
+    file_stream,
+    run_to_completion,
+    stream_home,
+    table_source,
+)
 
 LONG_IDS = ("snapshot_id", "row_no", TIME, REGION)
 LONG_STREAM_SCHEMA = (
@@ -76,9 +82,8 @@ def stream_readings_to_long(
 
 def stream_readings_to_long_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     home = stream_home(spark, "stream_readings_to_long", tables_dir)
-    return stream_readings_to_long(
-        spark, tables_dir, f"{home}/long", f"{home}/checkpoint", "readings.parquet"
-    )
+    folder, glob = table_source(spark, tables_dir, "readings")
+    return stream_readings_to_long(spark, folder, f"{home}/long", f"{home}/checkpoint", glob)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -156,4 +161,5 @@ def stream_upsert_latest(
 def stream_upsert_latest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     home = stream_home(spark, "stream_upsert_latest", tables_dir)
     manifest = read_table(spark, tables_dir, "snapshots")
-    return stream_upsert_latest(spark, tables_dir, manifest, home, "readings.parquet")
+    folder, glob = table_source(spark, tables_dir, "readings")
+    return stream_upsert_latest(spark, folder, manifest, home, glob)

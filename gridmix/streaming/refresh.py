@@ -25,7 +25,13 @@ from gridmix.plans.export_jobs import (
 )
 from gridmix.sinks.catalog import published_properties
 from gridmix.sources.store import read_store
-from gridmix.streaming.common import MANIFEST_SCHEMA, file_stream, run_to_completion, stream_home
+from gridmix.streaming.common import (
+    MANIFEST_SCHEMA,
+    file_stream,
+    run_to_completion,
+    stream_home,
+    table_source,
+)
 
 SNAPSHOT_KEY = "gridmix.snapshot_id"
 PUBLISHED_AT_KEY = "gridmix.published_at_micros"
@@ -112,6 +118,5 @@ def refresh_latest(
 def refresh_latest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refresh over a folder of tables whose manifest is snapshots.parquet."""
     home = stream_home(spark, "refresh_latest", tables_dir)
-    return refresh_latest(
-        spark, tables_dir, tables_dir, f"{home}/checkpoint", manifest_glob="snapshots.parquet"
-    )
+    folder, glob = table_source(spark, tables_dir, "snapshots")
+    return refresh_latest(spark, folder, tables_dir, f"{home}/checkpoint", manifest_glob=glob)

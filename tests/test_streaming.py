@@ -173,3 +173,20 @@ def test_refresh_failure_keeps_previous_table(spark, small):
         refresh_latest(spark, folder, tables, ck, config=config)
     assert rows(spark.table(table)) == before
     assert SNAPSHOT_KEY not in dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
+def test_upsert_replay_of_a_staged_batch_is_harmless(spark, small):
+    home = scratch()
+    manifest = spark.read.parquet(f"{small}/snapshots.parquet")
+    complete = manifest.where("status = 'complete'").dropDuplicates(["snapshot_id"]).select(
+        "snapshot_id", "published_at")
+    readings = spark.read.parquet(f"{small}/readings.parquet")
+    table, staging = f"{home}/table", f"{home}/staging"
+    readings_stream.upsert_batch(readings, 0, complete, table, staging)
+    first = rows(spark.read.parquet(table))
+    # A crash after staging replays the batch: the staged merge is swapped in again.
+    readings_stream.upsert_batch(readings, 0, complete, table, staging)
+    assert rows(spark.read.parquet(table)) == first
+    expected = latest_readings(readings, manifest)
+    got = spark.read.parquet(table).select(*expected.columns)
+    assert rows(got) == rows(expected)
