@@ -155,11 +155,8 @@ def parse_fields(
         F.size("_fields").alias("n_fields"),
         "_header_fields",
         *[
-            null_tokens(
-                unquote(F.get(F.col("_fields"), F.col(f"_i_{i}"))), config.null_tokens
-            ).alias(
-                _field_column(n)
-            )
+            null_tokens(unquote(F.get(F.col("_fields"), F.col(f"_i_{i}"))), config.null_tokens)
+            .alias(_field_column(n))
             for i, n in enumerate(wanted)
         ],
     )
