@@ -33,6 +33,7 @@ from gridmix.operators.revisions import (
 from gridmix.session import join_small, read_table
 from gridmix.sinks.catalog import publish
 from gridmix.sources.exports import (
+    header_check,
     lenient_rows,
     parse_many_exports,
     parse_single_export,
@@ -216,6 +217,41 @@ def merge_snapshot_into_store(
     return publish_long(upsert_long(store, new_rows), config, {"snapshot_id": str(sid)})
 
 
+def csv_exports_to_long(lines: DataFrame, config: ExportConfig = DEFAULT):
+    """Long rows, quarantined lines and header faults of many whole downloads.
+
+    Each line is read through its own download's header; downloads whose
+    header fails the check give no rows and are listed as faults; overlong
+    lines are quarantined; other bad values become null. The long rows keep
+    ``snapshot_id`` and ``line_no``.
+    """
+    kept = [m for m in config.measures if m in set(config.sectors)]
+    parsed = parse_many_exports(lines, config, measures=kept)
+    wide = lenient_rows(parsed, config)
+    long = generated_long(wide, kept, config, ids=("snapshot_id", "line_no", TIME, REGION))
+    faults = header_check(lines, config).where(~F.col("ok"))
+    return long, quarantine(parsed), faults
+
+
+def backfill_csv_history(
+    spark: SparkSession, tables_dir: str, config: ExportConfig = DEFAULT,
+    table: str = "energy.production_mix_csv_history",
+    quarantine_table: str = "energy.csv_history_quarantine",
+) -> DataFrame:
+    """Long rows of every complete CSV download, tagged with its id and kept
+    per download (partitioned by it); overlong lines go to a quarantine table
+    and a download whose header cannot be loaded contributes nothing."""
+    manifest = complete_snapshots(read_table(spark, tables_dir, "snapshots"), "csv")
+    lines = join_small(
+        read_table(spark, tables_dir, "export_lines"), manifest.select("snapshot_id"),
+        "snapshot_id", "left_semi",
+    )
+    long, bad, _ = csv_exports_to_long(lines, config)
+    publish(bad, quarantine_table)
+    publish(long.select("snapshot_id", *LONG_COLUMNS), table, ("snapshot_id",))
+    return spark.table(table)
+
+
 def quarantine_bad_lines(
     spark: SparkSession, tables_dir: str, config: ExportConfig = DEFAULT,
     table: str = QUARANTINE_TABLE,

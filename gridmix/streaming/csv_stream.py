@@ -11,12 +11,16 @@ each row exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmix.config import ExportConfig
-from gridmix.plans.export_jobs import generated_long
-from gridmix.sources.exports import header_check, lenient_rows, parse_many_exports, quarantine
-from gridmix.streaming.common import LINES_SCHEMA, file_stream, run_to_completion, stream_home
+from gridmix.plans.export_jobs import csv_exports_to_long
+from gridmix.streaming.common import (
+    LINES_SCHEMA,
+    file_stream,
+    run_to_completion,
+    stream_home,
+    table_source,
+)
 
 LONG_SCHEMA = (
     "snapshot_id bigint, line_no bigint, date_heure timestamp, region string, "
@@ -38,16 +42,6 @@ def _read_outputs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def csv_batch_outputs(lines: DataFrame, config: ExportConfig):
-    """Long rows, quarantine and header faults of a set of whole downloads."""
-    kept = [m for m in config.measures if m in set(config.sectors)]
-    parsed = parse_many_exports(lines, config, measures=kept)
-    wide = lenient_rows(parsed, config)
-    long = generated_long(wide, kept, config, ids=("snapshot_id", "line_no", "date_heure", "region"))
-    faults = header_check(lines, config).where(~F.col("ok"))
-    return long, quarantine(parsed), faults
-
-
 def stream_csv_exports_to_long(
     spark: SparkSession,
     source_folder: str,
@@ -63,7 +57,7 @@ def stream_csv_exports_to_long(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            long, bad, faults = csv_batch_outputs(batch, config)
+            long, bad, faults = csv_exports_to_long(batch, config)
             for name, df in (("long", long), ("quarantine", bad), ("header_faults", faults)):
                 df.write.mode("overwrite").parquet(f"{home}/{name}/batch_id={batch_id}")
         finally:
@@ -77,4 +71,5 @@ def stream_csv_exports_to_long(
 def stream_csv_exports_to_long_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream over a folder of tables whose lines are export_lines.parquet."""
     home = stream_home(spark, "stream_csv_exports_to_long", tables_dir)
-    return stream_csv_exports_to_long(spark, tables_dir, home, "export_lines.parquet")
+    folder, glob = table_source(spark, tables_dir, "export_lines")
+    return stream_csv_exports_to_long(spark, folder, home, glob)

@@ -190,3 +190,18 @@ def test_upsert_replay_of_a_staged_batch_is_harmless(spark, small):
     expected = latest_readings(readings, manifest)
     got = spark.read.parquet(table).select(*expected.columns)
     assert rows(got) == rows(expected)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small):
+    from gridmix.streaming.csv_stream import stream_csv_exports_to_long_from_tables
+    from gridmix.streaming.refresh import refresh_latest_from_tables
+
+    folders = scratch()
+    for t in ("snapshots", "readings", "export_lines"):
+        spark.read.parquet(f"{small}/{t}.parquet").repartition(3).write.parquet(
+            f"{folders}/{t}.parquet")
+    for job in (readings_stream.stream_readings_to_long_from_tables,
+                readings_stream.stream_upsert_latest_from_tables,
+                stream_csv_exports_to_long_from_tables,
+                refresh_latest_from_tables):
+        assert rows(job(spark, folders)) == rows(job(spark, small)), job.__name__
