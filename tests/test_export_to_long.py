@@ -181,3 +181,15 @@ def test_parse_reads_each_line_once(spark):
     parsed = parse_single_export(export_lines(spark, {1: GOLDEN}))
     plan = parsed.where("too_many")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_long_quoted_comment_is_read_whole(spark):
+    head = GOLDEN[0] + ";Commentaire"
+    comment = '"' + ('note; ""x"" ' * 8000) + '"'
+    line = "1;X;2024-06-01T12:00:00+02:00;1;2;3;4;5;6;7;8;9;" + comment
+    parsed = parse_single_export(export_lines(spark, {1: [head, line]}))
+    row = parsed.first()
+    assert row.n_fields == 13 and not row.too_many
+    assert row.eolien_mw == 3.0
+    rows = long_of(spark, [head, line])[0].collect()
+    assert len(rows) == 3
