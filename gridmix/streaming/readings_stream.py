@@ -4,13 +4,14 @@
 commit log gives each input row exactly once across restarts.
 
 ``stream_upsert_latest`` maintains the current-revision wide table. The table
-is partitioned by 30-day periods of the reading instant; a micro-batch rewrites
-only the periods it touches. The merged periods are first staged under the batch id,
-then swapped in with a dynamic partition overwrite, so a crash at any point is
-repaired by replaying the batch: a staged batch is swapped again, an unstaged
-one is merged again. The merge keeps the newest revision per key, which makes
-a replay harmless and lets an older download that arrives late lose to the
-newer revision already stored.
+is partitioned by 30-day periods of the reading instant; a micro-batch
+rewrites only the periods it touches. The merged periods are first staged
+under the batch id, then swapped in with a dynamic partition overwrite, so a
+crash at any point is repaired by replaying the batch: a staged batch is
+swapped again, an unstaged one is merged again. The merge keeps the newest
+revision per key, which makes a replay harmless and lets an older download
+that arrives late lose to the newer revision already stored. Readings whose
+download has no manifest record yet wait for a later batch.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from gridmix.config import PARQUET_MEASURES, REGION, TIME, ExportConfig
 from gridmix.operators.reshape import to_long
 from gridmix.operators.revisions import complete_snapshots, newest_per_key, revision_order
 from gridmix.operators.filters import filter_year
-from gridmix.session import join_small, read_table
+from gridmix.session import join_small
 from gridmix.streaming.common import (
+    MANIFEST_SCHEMA,
     READINGS_SCHEMA,
     file_stream,
     run_to_completion,
@@ -98,31 +100,53 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_batch(
-    batch: DataFrame, batch_id: int, manifest: DataFrame, table_path: str, staging_root: str
+    batch: DataFrame, batch_id: int, manifest: DataFrame, home: str
 ) -> None:
-    """Merge one micro-batch of readings into the period-partitioned table."""
+    """Merge one micro-batch of readings into the period-partitioned table.
+
+    ``manifest`` holds every download record seen so far. Rows of a download
+    with no record yet are parked and retried with the next batch; rows of
+    partial or failed downloads are dropped. The parked rows of each batch are
+    written under its id, so a replayed batch reads the same parked rows.
+    """
     spark = batch.sparkSession
-    staged = f"{staging_root}/batch={batch_id}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        rows = batch.where(F.col(REGION).isNotNull() & F.col(TIME).isNotNull())
-        tagged = join_small(rows.select(*CURRENT_COLUMNS), manifest, "snapshot_id")
-        with_period = tagged.withColumn(
-            PERIOD, F.floor(F.unix_seconds(F.col(TIME)) / PERIOD_SECONDS).cast("long")
+    table_path = f"{home}/table"
+    staged = f"{home}/staging/batch={batch_id}"
+    if _exists(spark, f"{staged}/_SUCCESS"):
+        _swap_in(spark, staged, table_path)
+        return
+    rows = batch.where(F.col(REGION).isNotNull() & F.col(TIME).isNotNull()).select(
+        *CURRENT_COLUMNS
+    )
+    parked = f"{home}/parked/batch={batch_id - 1}"
+    if batch_id > 0 and _exists(spark, parked):
+        rows = rows.unionByName(spark.read.schema(CURRENT_SCHEMA).parquet(parked))
+    known = manifest.select("snapshot_id").distinct()
+    join_small(rows, known, "snapshot_id", "left_anti").write.mode("overwrite").parquet(
+        f"{home}/parked/batch={batch_id}"
+    )
+    complete = complete_snapshots(manifest).select("snapshot_id", "published_at")
+    tagged = join_small(rows, complete, "snapshot_id")
+    with_period = tagged.withColumn(
+        PERIOD, F.floor(F.unix_seconds(F.col(TIME)) / PERIOD_SECONDS).cast("long")
+    )
+    periods = [r[PERIOD] for r in with_period.select(PERIOD).distinct().collect()]
+    if not periods:
+        return
+    if _exists(spark, table_path):
+        stored = (
+            spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col(PERIOD).isin(periods))
         )
-        periods = [r[PERIOD] for r in with_period.select(PERIOD).distinct().collect()]
-        if not periods:
-            return
-        if _exists(spark, table_path):
-            stored = (
-                spark.read.schema(STORED_SCHEMA)
-                .parquet(table_path)
-                .where(F.col(PERIOD).isin(periods))
-            )
-            candidates = with_period.unionByName(stored)
-        else:
-            candidates = with_period
-        merged = newest_per_key(candidates, [REGION, TIME], revision_order())
-        merged.write.mode("overwrite").parquet(staged)
+        candidates = with_period.unionByName(stored)
+    else:
+        candidates = with_period
+    merged = newest_per_key(candidates, [REGION, TIME], revision_order())
+    merged.write.mode("overwrite").parquet(staged)
+    _swap_in(spark, staged, table_path)
+
+
+def _swap_in(spark: SparkSession, staged: str, table_path: str) -> None:
+    """Replace the periods present in ``staged`` with its rows."""
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
@@ -135,31 +159,33 @@ def upsert_batch(
 def stream_upsert_latest(
     spark: SparkSession,
     source_folder: str,
-    manifest: DataFrame,
+    manifest_folder: str,
     home: str,
     source_glob: str | None = None,
+    manifest_glob: str | None = None,
 ) -> DataFrame:
     """Upsert arriving readings into the current-revision table, then stop.
 
-    ``manifest`` gives each download's ``published_at`` and status; only
+    The manifest in ``manifest_folder`` gives each download's
+    ``published_at`` and status and is read afresh for every batch; only
     complete downloads count. Returns the table with the columns of the
     current wide table.
     """
-    table_path = f"{home}/table"
-    staging = f"{home}/staging"
-    complete = complete_snapshots(manifest).select("snapshot_id", "published_at")
-    rows = file_stream(spark, source_folder, READINGS_SCHEMA, source_glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, complete, table_path, staging)
+        reader = batch.sparkSession.read.schema(MANIFEST_SCHEMA)
+        if manifest_glob:
+            reader = reader.option("pathGlobFilter", manifest_glob)
+        upsert_batch(batch, batch_id, reader.parquet(manifest_folder), home)
 
+    rows = file_stream(spark, source_folder, READINGS_SCHEMA, source_glob)
     run_to_completion(rows.writeStream.foreachBatch(handle), f"{home}/checkpoint")
-    table = _read_or_empty(spark, table_path, STORED_SCHEMA)
+    table = _read_or_empty(spark, f"{home}/table", STORED_SCHEMA)
     return table.select(*CURRENT_COLUMNS)
 
 
 def stream_upsert_latest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     home = stream_home(spark, "stream_upsert_latest", tables_dir)
-    manifest = read_table(spark, tables_dir, "snapshots")
     folder, glob = table_source(spark, tables_dir, "readings")
-    return stream_upsert_latest(spark, folder, manifest, home, glob)
+    manifest_folder, manifest_glob = table_source(spark, tables_dir, "snapshots")
+    return stream_upsert_latest(spark, folder, manifest_folder, home, glob, manifest_glob)

@@ -65,16 +65,36 @@ def test_readings_to_long_resumes_without_duplicates(spark, small):
 
 def test_upsert_latest_with_late_older_download(spark, small):
     src, home = scratch(), scratch()
-    manifest = spark.read.parquet(f"{small}/snapshots.parquet")
     ids = snapshot_ids(spark, small)
     # Newest files first, so older downloads arrive late.
     for round_no, sid in enumerate(reversed(ids)):
         write_part(spark, small, "readings", src, sid, f"part-{round_no}")
-        current = readings_stream.stream_upsert_latest(spark, src, manifest, home, "*.parquet")
+        current = readings_stream.stream_upsert_latest(
+            spark, src, small, home, "*.parquet", "snapshots.parquet")
     readings = spark.read.parquet(f"{small}/readings.parquet")
+    manifest = spark.read.parquet(f"{small}/snapshots.parquet")
     assert rows(current) == rows(latest_readings(readings, manifest))
 
 
+def test_upsert_waits_for_a_late_manifest_record(spark, small):
+    src, home, manifests = scratch(), scratch(), scratch()
+    manifest = spark.read.parquet(f"{small}/snapshots.parquet")
+    ids = [r.snapshot_id for r in manifest.where("status = 'complete' and file_format = 'parquet'")
+           .select("snapshot_id").distinct().collect()]
+    first, rest = ids[0], ids[1:]
+    manifest_file(spark, manifests, "m1", [record(spark, small, s) for s in rest])
+    for i, sid in enumerate(ids):
+        write_part(spark, small, "readings", src, sid, f"part-{i}")
+    early = readings_stream.stream_upsert_latest(spark, src, manifests, home, "*.parquet")
+    assert early.where(F.col("snapshot_id") == first).count() == 0
+    # The record of the first download arrives after its readings.
+    manifest_file(spark, manifests, "m2", [record(spark, small, first)])
+    write_part(spark, small, "readings", src, rest[0], "part-again")
+    final = readings_stream.stream_upsert_latest(spark, src, manifests, home, "*.parquet")
+    readings = spark.read.parquet(f"{small}/readings.parquet")
+    assert rows(final) == rows(latest_readings(readings, manifest))
+
+
 def test_csv_exports_stream_in_rounds(spark, odd):
     src, home = scratch(), scratch()
     ids = snapshot_ids(spark, odd, "export_lines")
@@ -178,17 +198,14 @@ def test_refresh_failure_keeps_previous_table(spark, small):
 def test_upsert_replay_of_a_staged_batch_is_harmless(spark, small):
     home = scratch()
     manifest = spark.read.parquet(f"{small}/snapshots.parquet")
-    complete = manifest.where("status = 'complete'").dropDuplicates(["snapshot_id"]).select(
-        "snapshot_id", "published_at")
     readings = spark.read.parquet(f"{small}/readings.parquet")
-    table, staging = f"{home}/table", f"{home}/staging"
-    readings_stream.upsert_batch(readings, 0, complete, table, staging)
-    first = rows(spark.read.parquet(table))
+    readings_stream.upsert_batch(readings, 0, manifest, home)
+    first = rows(spark.read.parquet(f"{home}/table"))
     # A crash after staging replays the batch: the staged merge is swapped in again.
-    readings_stream.upsert_batch(readings, 0, complete, table, staging)
-    assert rows(spark.read.parquet(table)) == first
+    readings_stream.upsert_batch(readings, 0, manifest, home)
+    assert rows(spark.read.parquet(f"{home}/table")) == first
     expected = latest_readings(readings, manifest)
-    got = spark.read.parquet(table).select(*expected.columns)
+    got = spark.read.parquet(f"{home}/table").select(*expected.columns)
     assert rows(got) == rows(expected)
 
 
