@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be broadcast to every executor.
-# The joins below broadcast per-download metadata (one row per export), which
+# The joins here broadcast per-download metadata (one row per download), which
 # grows with the number of downloads, not with the readings; the count is
-# checked at run time and a shuffle join is used beyond it.
-BROADCAST_ROW_LIMIT = 200_000
+# checked at run time and a shuffle join is used beyond it. Manifest rows are
+# a few tens of bytes (1,000,000 rows stay within about 50 MB); a header row
+# carries the download's column names (about 1 KB), hence its lower limit.
+BROADCAST_ROW_LIMIT = 1_000_000
+HEADER_BROADCAST_ROW_LIMIT = 20_000
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -31,7 +31,7 @@ from gridmix.functions.delimited import (
 )
 from gridmix.functions.headers import normalize_label
 from gridmix.functions.times import is_offsetless, parse_instant
-from gridmix.session import join_small, spread
+from gridmix.session import HEADER_BROADCAST_ROW_LIMIT, join_small, spread
 
 LINE_COLUMNS = ("snapshot_id", "line_no", "line")
 
@@ -282,7 +282,9 @@ def parse_many_exports(
     if only_ok:
         headers = headers.where("ok")
     headers = headers.select("snapshot_id", "names", "n_fields")
-    joined = join_small(data_lines(lines), headers, "snapshot_id")
+    joined = join_small(
+        data_lines(lines), headers, "snapshot_id", limit=HEADER_BROADCAST_ROW_LIMIT
+    )
     index = joined_index([REGION_LABEL_NAME, TIME, *config.measures])
     return parse_fields(joined, index, config, measures)
 
@@ -304,7 +306,9 @@ def line_stats(lines: DataFrame, config: ExportConfig = ExportConfig()) -> DataF
     cleaned = raw.select(
         "*", clean_line(F.col("line"), F.col("line_no")).alias("text")
     )
-    joined = join_small(cleaned, headers, "snapshot_id", how="left")
+    joined = join_small(
+        cleaned, headers, "snapshot_id", how="left", limit=HEADER_BROADCAST_ROW_LIMIT
+    )
     fields = split_raw(F.col("text"), config.delimiter)
     is_data = (F.col("line_no") > 0) & (F.col("text") != "")
     nf = F.size(fields)

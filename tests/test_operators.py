@@ -165,3 +165,15 @@ def test_first_seen_positions(spark):
     )
     got = [tuple(r) for r in first_seen(df).orderBy("position").collect()]
     assert got == [("A", 1, 1), ("B", 3, 2), (None, 7, 3)]
+
+
+def test_guarded_join_gives_the_same_rows_either_way(spark):
+    from gridmix.session import join_small
+
+    big = spark.range(1000).select((F.col("id") % 7).alias("k"), "id")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(5)], "k long, v string")
+    broadcast = join_small(big, small, "k")
+    shuffled = join_small(big, small, "k", limit=0)
+    assert "BroadcastExchange" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    assert broadcast.count() == len([i for i in range(1000) if i % 7 < 5])
