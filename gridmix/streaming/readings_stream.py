@@ -134,9 +134,8 @@ def upsert_batch(
     if not periods:
         return
     if _exists(spark, table_path):
-        stored = (
-            spark.read.schema(STORED_SCHEMA).parquet(table_path).where(F.col(PERIOD).isin(periods))
-        )
+        stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
+        stored = stored.where(F.col(PERIOD).isin(periods))
         candidates = with_period.unionByName(stored)
     else:
         candidates = with_period
