@@ -44,11 +44,11 @@ def is_offsetless(text: Column) -> Column:
 
 def year_bounds(year: int, zone: str = DEFAULT_ZONE) -> tuple[Column, Column]:
     """Local midnight of 1 January of ``year`` and of the next year, in ``zone``."""
-    lo = F.make_timestamp(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit(zone))
-    hi = F.make_timestamp(
-        F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit(zone)
-    )
-    return lo, hi
+    def new_year(y: int) -> Column:
+        midnight = [F.lit(v) for v in (y, 1, 1, 0, 0, 0)]
+        return F.make_timestamp(*midnight, F.lit(zone))
+
+    return new_year(year), new_year(year + 1)
 
 
 def in_year(ts: Column, year: int, zone: str = DEFAULT_ZONE) -> Column:

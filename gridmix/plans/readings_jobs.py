@@ -152,7 +152,8 @@ def format_measure(value) -> F.Column:
 def quote_field(text) -> F.Column:
     """Quote a field holding the separator, a quote or a line break."""
     needs = text.rlike('[;"\r\n]')
-    return F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs, quoted).otherwise(text)
 
 
 def render_export_csv(

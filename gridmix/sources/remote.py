@@ -85,7 +85,9 @@ def register_export_source(spark: SparkSession) -> None:
     spark.dataSource.register(ExportDataSource)
 
 
-def read_exports(spark: SparkSession, urls: Sequence[str], timeout: float = TIMEOUT_SECONDS) -> DataFrame:
+def read_exports(
+    spark: SparkSession, urls: Sequence[str], timeout: float = TIMEOUT_SECONDS
+) -> DataFrame:
     """Raw lines of every export URL, one partition per URL."""
     register_export_source(spark)
     return (
