@@ -99,9 +99,17 @@ def test_rendered_export_reads_back_to_the_parquet_values(spark, small):
 def test_export_to_long_plan_has_no_shuffle_or_python(spark, small):
     sid = export_jobs.snapshot_or_newest(spark, small, None, "parquet")
     long = export_jobs.parquet_rows_to_long(export_jobs.readings_of(spark, small, sid))
-    plan = long._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = long._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "Exchange" not in plan and "Python" not in plan
-    assert "PushedFilters: [IsNotNull(snapshot_id), IsNotNull(date_heure)" in plan
+    assert f"EqualTo(snapshot_id,{sid})" in plan
+    assert "GreaterThanOrEqual(date_heure,2023-12-31 23:00:00.0)" in plan
+    assert "LessThan(date_heure,2024-12-31 23:00:00.0)" in plan
+    assert "ReadSchema: struct<snapshot_id:bigint,region:string,date_heure:timestamp," in plan
+    assert "thermique_mw" not in plan.split("ReadSchema:")[1].split(">")[0]
 
 
 def test_regional_mix_reads_one_region_and_sums_repeats_before_shuffling(spark, small):
