@@ -6,8 +6,11 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
 from pyspark.sql import DataFrame, Row
 
+TABLES = ("snapshots", "export_lines", "readings", "mix_store")
+
 
 def norm(value):
     if isinstance(value, Row):
@@ -43,3 +46,11 @@ def assert_same(df: DataFrame, con, sql: str) -> None:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]}, extra {list(extra)[:3]}"
     )
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

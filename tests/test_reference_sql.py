@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from gridmix.plans import dashboard, export_jobs, readings_jobs, store_jobs
 
 CASES = [
