@@ -61,6 +61,7 @@ def collect_series(
     x: str = TIME,
     y: str = VALUE,
     points: str = "points",
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """One row per ``keys`` with the (x, y) points of that series, repeated and
     null points kept, ordered by x (null first) and then y (null first).
@@ -68,8 +69,20 @@ def collect_series(
     The published table holds one calendar year at quarter-hour resolution, so
     a series has at most one point per quarter-hour of the year (plus repeats):
     the array of one group is bounded by the table's time span, not its size.
+    For longer spans, ``chunk_seconds`` splits each series into consecutive
+    time chunks (one row per chunk, keyed by ``chunk_start``; null instants
+    form their own chunk), which bounds every array by the chunk length and
+    spreads one large series over many tasks; concatenating the chunks in
+    ``chunk_start`` order (nulls first) gives the whole series.
     """
-    return df.groupBy(*keys).agg(
+    group = list(keys)
+    if chunk_seconds:
+        start = F.timestamp_seconds(
+            F.floor(F.unix_seconds(F.col(x)) / chunk_seconds) * chunk_seconds
+        )
+        df = df.withColumn("chunk_start", start)
+        group.append("chunk_start")
+    return df.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct(F.col(x).alias(x), F.col(y).alias(y)))).alias(points)
     )
 

@@ -177,3 +177,17 @@ def test_guarded_join_gives_the_same_rows_either_way(spark):
     assert "BroadcastExchange" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
     assert broadcast.count() == len([i for i in range(1000) if i % 7 < 5])
+
+
+def test_chunked_series_concatenate_to_the_whole_series(spark, small):
+    long = spark.read.parquet(f"{small}/mix_store.parquet").where("region is not null")
+    whole = {(r.region, r.filiere): [tuple(p) for p in r.points]
+             for r in collect_series(long, keys=("region", "filiere")).collect()}
+    chunks = collect_series(long, keys=("region", "filiere"), chunk_seconds=7 * 86_400)
+    joined = {}
+    for r in sorted(chunks.collect(),
+                    key=lambda r: (r.region, r.filiere, r.chunk_start is not None,
+                                   r.chunk_start or dt.datetime.min)):
+        joined.setdefault((r.region, r.filiere), []).extend(tuple(p) for p in r.points)
+    assert joined == whole
+    assert chunks.count() > len(whole)
