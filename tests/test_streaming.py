@@ -222,3 +222,19 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, small):
                 stream_csv_exports_to_long_from_tables,
                 refresh_latest_from_tables):
         assert rows(job(spark, folders)) == rows(job(spark, small)), job.__name__
+
+
+def test_refresh_publishes_an_empty_complete_download_as_an_empty_table(spark, small):
+    import datetime as dt
+
+    from gridmix.config import ExportConfig
+
+    table = "refresh_empty.production_mix"
+    folder, ck = scratch(), scratch()
+    # A made-up complete download that has no rows.
+    manifest_file(spark, folder, "m1", [
+        (42, dt.datetime(2031, 1, 1), 2024, "Europe/Berlin", "parquet", "complete", "x")])
+    out = refresh_latest(spark, folder, small, ck, config=ExportConfig(table=table))
+    assert out.count() == 0
+    assert out.columns == ["date_heure", "region", "filiere", "consommation"]
+    assert published_snapshot(spark, table)[1] == 42
