@@ -1,4 +1,4 @@
-"""Streaming jobs: files arrive in several rounds; a rerun resumes from the
+"""Streaming jobs: files arrive in several waves; a rerun resumes from the
 checkpoint and the final result equals the batch result."""
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ def test_upsert_latest_with_late_older_download(spark, small):
     src, home = scratch(), scratch()
     ids = snapshot_ids(spark, small)
     # Newest files first, so older downloads arrive late.
-    for round_no, sid in enumerate(reversed(ids)):
-        write_part(spark, small, "readings", src, sid, f"part-{round_no}")
+    for arrival, sid in enumerate(reversed(ids)):
+        write_part(spark, small, "readings", src, sid, f"part-{arrival}")
         current = readings_stream.stream_upsert_latest(
             spark, src, small, home, "*.parquet", "snapshots.parquet")
     readings = spark.read.parquet(f"{small}/readings.parquet")
@@ -95,7 +95,7 @@ def test_upsert_waits_for_a_late_manifest_record(spark, small):
     assert rows(final) == rows(latest_readings(readings, manifest))
 
 
-def test_csv_exports_stream_in_rounds(spark, odd):
+def test_csv_exports_stream_in_waves(spark, odd):
     src, home = scratch(), scratch()
     ids = snapshot_ids(spark, odd, "export_lines")
     half = len(ids) // 2
