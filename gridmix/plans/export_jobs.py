@@ -9,6 +9,8 @@ parse, year filter, expand to three sectors, write.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,7 +219,16 @@ def merge_snapshot_into_store(
     return publish_long(upsert_long(store, new_rows), config, {"snapshot_id": str(sid)})
 
 
-def csv_exports_to_long(lines: DataFrame, config: ExportConfig = DEFAULT):
+class CsvOutputs(NamedTuple):
+    """What a set of whole CSV downloads turns into."""
+
+    parsed: DataFrame
+    long: DataFrame
+    quarantine: DataFrame
+    faults: DataFrame
+
+
+def csv_exports_to_long(lines: DataFrame, config: ExportConfig = DEFAULT) -> CsvOutputs:
     """Long rows, quarantined lines and header faults of many whole downloads.
 
     Each line is read through its own download's header; downloads whose
@@ -230,7 +241,7 @@ def csv_exports_to_long(lines: DataFrame, config: ExportConfig = DEFAULT):
     wide = lenient_rows(parsed, config)
     long = generated_long(wide, kept, config, ids=("snapshot_id", "line_no", TIME, REGION))
     faults = header_check(lines, config).where(~F.col("ok"))
-    return long, quarantine(parsed), faults
+    return CsvOutputs(parsed, long, quarantine(parsed), faults)
 
 
 def backfill_csv_history(
@@ -246,9 +257,9 @@ def backfill_csv_history(
         read_table(spark, tables_dir, "export_lines"), manifest.select("snapshot_id"),
         "snapshot_id", "left_semi",
     )
-    long, bad, _ = csv_exports_to_long(lines, config)
-    publish(bad, quarantine_table)
-    publish(long.select("snapshot_id", *LONG_COLUMNS), table, ("snapshot_id",))
+    out = csv_exports_to_long(lines, config)
+    publish(out.quarantine, quarantine_table)
+    publish(out.long.select("snapshot_id", *LONG_COLUMNS), table, ("snapshot_id",))
     return spark.table(table)
 
 

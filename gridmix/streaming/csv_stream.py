@@ -55,10 +55,14 @@ def stream_csv_exports_to_long(
     each partitioned by micro-batch id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch's lines are kept while its three outputs are written; this
+        # measured faster than keeping the wider parsed rows.
         batch.persist()
         try:
-            long, bad, faults = csv_exports_to_long(batch, config)
-            for name, df in (("long", long), ("quarantine", bad), ("header_faults", faults)):
+            out = csv_exports_to_long(batch, config)
+            for name, df in (
+                ("long", out.long), ("quarantine", out.quarantine), ("header_faults", out.faults)
+            ):
                 df.write.mode("overwrite").parquet(f"{home}/{name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
