@@ -215,3 +215,25 @@ def time_texts(folder: str):
             if t is not None:
                 seen[t] = instant(t)
     return [(t, i, i is not None) for t, i in seen.items()]
+
+
+MEASURES = ["thermique_mw", "nucléaire_mw", "eolien_mw", "solaire_mw", "hydraulique_mw",
+            "pompage_mw", "bioénergies_mw"]
+
+
+def lenient_wide(folder: str):
+    """(snapshot_id, line_no, region, date_heure, seven measures) of every line
+    of a loadable download that does not have too many fields."""
+    out = []
+    for sid, lines in load(folder).items():
+        h = header(lines)
+        if h is None or not h["ok"]:
+            continue
+        names = h["names"]
+        for no, _, fields in data_lines(lines):
+            if len(fields) > len(names):
+                continue
+            out.append((sid, no, field(fields, names, "région"),
+                        instant(field(fields, names, "date_heure")),
+                        *[number(field(fields, names, m)) for m in MEASURES]))
+    return out
