@@ -14,14 +14,22 @@ Usage::
 
 from __future__ import annotations
 
+import sys
+
 import json
 import urllib.request
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# The code in this module runs in executors' Python workers. Pickling it by
+# value lets those workers run it whether or not the package is installed on
+# them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FORMAT = "gridmix_exports"
 SCHEMA = "url string, line_no bigint, line string"
 BATCH_LINES = 10_000
