@@ -14,9 +14,8 @@ Usage::
 
 from __future__ import annotations
 
-import sys
-
 import json
+import sys
 import urllib.request
 from collections.abc import Iterator, Sequence
 
