@@ -88,4 +88,4 @@ class ExportConfig:
     required: tuple[str, ...] = REQUIRED_NAMES
     null_tokens: tuple[str, ...] = NULL_TOKENS
     table: str = PUBLISHED_TABLE
-    partition_by: tuple[str, ...] = field(default=(REGION,))
+    sort_by: tuple[str, ...] = field(default=(REGION, TIME))

@@ -24,8 +24,9 @@ def filter_year(
 def filter_facet(df: DataFrame, col: str = REGION, selected: Iterable[str] = ()) -> DataFrame:
     """Multi-select facet: an empty selection keeps every row (null included);
     otherwise keep exact matches of any selected name; null never matches."""
+    selected = list(selected)
     values = sorted({v for v in selected if v is not None})
-    if not values and not list(selected):
+    if not selected:
         return df
     if not values:
         return df.where(F.lit(False))

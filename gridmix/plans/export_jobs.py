@@ -46,6 +46,7 @@ from gridmix.sources.store import read_store
 
 DEFAULT = ExportConfig()
 QUARANTINE_TABLE = "energy.export_quarantine"
+LENIENT_QUARANTINE_TABLE = "energy.lenient_export_quarantine"
 
 
 def wide_to_long(
@@ -138,7 +139,7 @@ def readings_of(spark: SparkSession, tables_dir: str, snapshot_id: int) -> DataF
 
 def publish_long(df: DataFrame, config: ExportConfig = DEFAULT, properties=None) -> DataFrame:
     """Publish long rows under ``config.table`` and read the table back."""
-    publish(df.select(*LONG_COLUMNS), config.table, config.partition_by, properties)
+    publish(df.select(*LONG_COLUMNS), config.table, config.sort_by, properties)
     return read_store(df.sparkSession, config.table)
 
 
@@ -155,7 +156,7 @@ def export_to_long(
 
 def export_to_long_lenient(
     spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
-    config: ExportConfig = DEFAULT, quarantine_table: str = QUARANTINE_TABLE,
+    config: ExportConfig = DEFAULT, quarantine_table: str = LENIENT_QUARANTINE_TABLE,
 ) -> DataFrame:
     """As export_to_long, but bad values become null and overlong lines are
     written to the quarantine table with their reason."""
@@ -228,11 +229,22 @@ class CsvOutputs(NamedTuple):
     faults: DataFrame
 
 
+def without_header(lines: DataFrame, config: ExportConfig = DEFAULT) -> DataFrame:
+    """Downloads among ``lines`` without line 0, as header faults that miss every name."""
+    first = lines.groupBy("snapshot_id").agg(F.min("line_no").alias("first"))
+    none = F.array().cast("array<string>")
+    required = F.array_sort(F.array(*map(F.lit, config.required)))
+    return first.where("first > 0").select(
+        "snapshot_id", required.alias("missing"), none.alias("clashes"), none.alias("extras"),
+        F.lit(False).alias("ok"),
+    )
+
+
 def csv_exports_to_long(lines: DataFrame, config: ExportConfig = DEFAULT) -> CsvOutputs:
     """Long rows, quarantined lines and header faults of many whole downloads.
 
     Each line is read through its own download's header; downloads whose
-    header fails the check give no rows and are listed as faults; overlong
+    header fails the check or is missing give no rows and are listed as faults; overlong
     lines are quarantined; other bad values become null. The long rows keep
     ``snapshot_id`` and ``line_no``.
     """
@@ -240,7 +252,7 @@ def csv_exports_to_long(lines: DataFrame, config: ExportConfig = DEFAULT) -> Csv
     parsed = parse_many_exports(lines, config, measures=kept)
     wide = lenient_rows(parsed, config)
     long = generated_long(wide, kept, config, ids=("snapshot_id", "line_no", TIME, REGION))
-    faults = header_check(lines, config).where(~F.col("ok"))
+    faults = header_check(lines, config).where(~F.col("ok")).union(without_header(lines, config))
     return CsvOutputs(parsed, long, quarantine(parsed), faults)
 
 

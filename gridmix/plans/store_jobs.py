@@ -45,19 +45,14 @@ def export_to_jdbc(
 ) -> DataFrame:
     """The CSV export-to-long job with a relational table as its store.
 
-    The schema is created if absent (through the connection's init statement,
-    which must be idempotent), the table content is replaced with batched
-    inserts, and the table is read back.
+    The table's schema must exist already. The table content is replaced with
+    batched inserts, and the table is read back.
     """
     from gridmix.plans.export_jobs import csv_lines_to_long, export_lines_of, snapshot_or_newest
 
     sid = snapshot_or_newest(spark, tables_dir, snapshot_id, "csv")
     long, _ = csv_lines_to_long(spark, export_lines_of(spark, tables_dir, sid))
-    props = dict(properties or {})
-    schema, _, _ = table.rpartition(".")
-    if schema:
-        props.setdefault("sessionInitStatement", f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    write_table(long.select(*LONG_COLUMNS), url, table, properties=props)
+    write_table(long.select(*LONG_COLUMNS), url, table, properties=properties)
     return read_table_ranges(spark, url, table, properties=properties)
 
 

@@ -63,15 +63,3 @@ def join_small(
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on=on, how=how)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits.
-
-    A download stored as one small file arrives as a single split; parsing
-    text is CPU-bound, so its lines are redistributed before parsing. Large
-    inputs already arrive in many splits and pass through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

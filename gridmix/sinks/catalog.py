@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_MARK = "__v"
 KEEP_PREVIOUS = 1
+# The default type of written instants has no statistics to skip row groups by.
+TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
 # Versions written by this process; only these are ever dropped.
 _WRITTEN: set[str] = set()
@@ -59,19 +61,20 @@ def published_properties(spark: SparkSession, name: str) -> dict[str, str]:
 def publish(
     df: DataFrame,
     name: str,
-    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
     properties: Mapping[str, str] | None = None,
 ) -> str:
     """Replace the table ``name`` with the rows of ``df``, atomically.
 
-    Writes a new version (Parquet, partitioned by ``partition_by``), then
-    creates or replaces the view ``name`` over it with the input's column
-    order and ``properties``. Returns the version's table name.
+    Writes a new version as Parquet, then creates or replaces the view
+    ``name`` over it with the input's column order and ``properties``. Returns
+    the version's table name.
 
-    For a partitioned write the rows are rebalanced on the partition columns
-    first: adaptive execution splits a large partition value over several
-    tasks and merges small ones, so each value is written as a few large
-    files rather than one file per task.
+    With ``sort_by`` the rows are rebalanced on its first column, so that
+    adaptive execution splits a large value over several tasks and merges
+    small ones, and sorted within each file. Filters on these columns then
+    skip row groups. The columns stay ordinary ones, which keeps empty text
+    apart from null; instants are written with statistics.
     """
     spark = df.sparkSession
     ns, _ = _split(name)
@@ -79,13 +82,14 @@ def publish(
         ensure_namespace(spark, ns)
     columns = df.columns
     version = new_version_name(name)
-    writer_df = df
-    if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
-    writer = writer_df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(version)
+    if sort_by:
+        df = df.hint("rebalance", sort_by[0]).sortWithinPartitions(*sort_by)
+    before = spark.conf.get(TIMESTAMP_SETTING)
+    spark.conf.set(TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+    try:
+        df.write.format("parquet").mode("errorifexists").saveAsTable(version)
+    finally:
+        spark.conf.set(TIMESTAMP_SETTING, before)
     _WRITTEN.add(version)
 
     props = ""
@@ -115,12 +119,3 @@ def drop_superseded(spark: SparkSession, name: str, current: str) -> None:
             spark.sql(f"DROP TABLE IF EXISTS {quote_name(full)}")
             _WRITTEN.discard(full)
 
-
-def read_published(spark: SparkSession, name: str) -> DataFrame:
-    """Every row and column of a published table."""
-    return spark.table(name)
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-

@@ -31,7 +31,7 @@ from gridmix.functions.delimited import (
 )
 from gridmix.functions.headers import normalize_label
 from gridmix.functions.times import is_offsetless, parse_instant
-from gridmix.session import HEADER_BROADCAST_ROW_LIMIT, join_small, spread
+from gridmix.session import HEADER_BROADCAST_ROW_LIMIT, join_small
 
 LINE_COLUMNS = ("snapshot_id", "line_no", "line")
 
@@ -184,8 +184,8 @@ def parse_fields(
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, cleaned, spread for parsing."""
-    return spread(clean_lines(lines.where(F.col("line_no") > 0)).where(F.col("text") != ""))
+    """Non-blank lines after the header, cleaned."""
+    return clean_lines(lines.where(F.col("line_no") > 0)).where(F.col("text") != "")
 
 
 def strict_rows(parsed: DataFrame, config: ExportConfig = ExportConfig()) -> DataFrame:

@@ -48,6 +48,7 @@ def stream_csv_exports_to_long(
     home: str,
     source_glob: str | None = None,
     config: ExportConfig = ExportConfig(),
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process all arriving CSV download files, then stop; returns the long rows.
 
@@ -67,7 +68,7 @@ def stream_csv_exports_to_long(
         finally:
             batch.unpersist()
 
-    lines = file_stream(spark, source_folder, LINES_SCHEMA, source_glob)
+    lines = file_stream(spark, source_folder, LINES_SCHEMA, source_glob, files_per_batch)
     run_to_completion(lines.writeStream.foreachBatch(handle), f"{home}/checkpoint")
     return _read_outputs(spark, f"{home}/long", LONG_SCHEMA)
 

@@ -11,11 +11,13 @@ crash at any point is repaired by replaying the batch: a staged batch is
 swapped again, an unstaged one is merged again. The merge keeps the newest
 revision per key, which makes a replay harmless and lets an older download
 that arrives late lose to the newer revision already stored. Readings whose
-download has no manifest record yet wait for a later batch.
+download has no manifest record yet wait until it arrives.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,12 @@ def upsert_batch(
     join_small(rows, known, "snapshot_id", "left_anti").write.mode("overwrite").parquet(
         f"{home}/parked/batch={batch_id}"
     )
+    merge_rows(rows, manifest, staged, table_path)
+
+
+def merge_rows(rows: DataFrame, manifest: DataFrame, staged: str, table_path: str) -> None:
+    """Merge the rows of complete downloads into the table by way of ``staged``."""
+    spark = rows.sparkSession
     complete = complete_snapshots(manifest).select("snapshot_id", "published_at")
     tagged = join_small(rows, complete, "snapshot_id")
     with_period = tagged.withColumn(
@@ -144,6 +152,24 @@ def upsert_batch(
     _swap_in(spark, staged, table_path)
 
 
+def merge_parked(spark: SparkSession, manifest: DataFrame, home: str) -> None:
+    """Merge rows that the last batch parked and whose record has arrived since.
+
+    They stay parked for the next batch, where merging them again changes
+    nothing.
+    """
+    commits = f"{home}/checkpoint/commits"
+    if not _exists(spark, commits):
+        return
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*").load(commits)
+    last = files.select(F.max(F.element_at(F.split("path", "/"), -1).cast("long"))).first()[0]
+    parked = f"{home}/parked/batch={last}"
+    if last is None or not _exists(spark, parked):
+        return
+    rows = spark.read.schema(CURRENT_SCHEMA).parquet(parked)
+    merge_rows(rows, manifest, f"{home}/staging/parked-{uuid.uuid4().hex[:12]}", f"{home}/table")
+
+
 def _swap_in(spark: SparkSession, staged: str, table_path: str) -> None:
     """Replace the periods present in ``staged`` with its rows."""
     (
@@ -162,6 +188,7 @@ def stream_upsert_latest(
     home: str,
     source_glob: str | None = None,
     manifest_glob: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert arriving readings into the current-revision table, then stop.
 
@@ -171,14 +198,18 @@ def stream_upsert_latest(
     current wide table.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reader = batch.sparkSession.read.schema(MANIFEST_SCHEMA)
+    def manifest(session: SparkSession) -> DataFrame:
+        reader = session.read.schema(MANIFEST_SCHEMA)
         if manifest_glob:
             reader = reader.option("pathGlobFilter", manifest_glob)
-        upsert_batch(batch, batch_id, reader.parquet(manifest_folder), home)
+        return reader.parquet(manifest_folder)
 
-    rows = file_stream(spark, source_folder, READINGS_SCHEMA, source_glob)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, manifest(batch.sparkSession), home)
+
+    rows = file_stream(spark, source_folder, READINGS_SCHEMA, source_glob, files_per_batch)
     run_to_completion(rows.writeStream.foreachBatch(handle), f"{home}/checkpoint")
+    merge_parked(spark, manifest(spark), home)
     table = _read_or_empty(spark, f"{home}/table", STORED_SCHEMA)
     return table.select(*CURRENT_COLUMNS)
 

@@ -1,12 +1,12 @@
 """Keep the published long table on the newest complete download.
 
-Download records stream in from the manifest. Each micro-batch picks its
-newest complete record; when that is newer than the published one (later
-``published_at``, ties to the larger id) the download is transformed and
-published. The published snapshot is recorded on the published view in the
-same catalog operation that swaps it, so a retry or a late, older record can
-never roll the table back, and replaying a batch after a crash republishes
-the same content.
+Download records stream in from the manifest. Each micro-batch is a signal to
+look at the whole manifest: its newest complete download (latest
+``published_at``, ties to the larger id) is published unless it is the one
+published already. So a late, older record never rolls the table back, also
+after another job replaced it, and once a newer download has arrived, a broken
+one no longer stands in the way of a restart. The published snapshot is
+recorded on the published view in the same catalog operation that swaps it.
 """
 
 from __future__ import annotations
@@ -45,10 +45,10 @@ def published_snapshot(spark: SparkSession, table: str) -> tuple[int, int] | Non
     return int(props[PUBLISHED_AT_KEY]), int(props[SNAPSHOT_KEY])
 
 
-def newest_in_batch(batch: DataFrame) -> tuple[int, int, str] | None:
-    """Newest complete record of a micro-batch: (micros, id, format)."""
+def newest_complete(manifest: DataFrame) -> tuple[int, int, str] | None:
+    """Newest complete record of a manifest: (micros, id, format)."""
     row = (
-        complete_snapshots(batch)
+        complete_snapshots(manifest)
         .select(
             F.unix_micros("published_at").alias("micros"), "snapshot_id", "file_format"
         )
@@ -88,28 +88,21 @@ def refresh_latest(
     """
     table = config.table
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        newest = newest_in_batch(batch)
-        if newest is None:
+    def publish_newest(session: SparkSession) -> None:
+        reader = session.read.schema(MANIFEST_SCHEMA)
+        if manifest_glob:
+            reader = reader.option("pathGlobFilter", manifest_glob)
+        newest = newest_complete(reader.parquet(manifest_folder))
+        if newest is None or newest[:2] == published_snapshot(session, table):
             return
         micros, sid, fmt = newest
-        current = published_snapshot(session, table)
-        if current is not None and (micros, sid) <= current:
-            return
         long = download_to_long(session, tables_dir, sid, fmt, config)
         publish_long(long, config, {SNAPSHOT_KEY: str(sid), PUBLISHED_AT_KEY: str(micros)})
 
     records = file_stream(spark, manifest_folder, MANIFEST_SCHEMA, manifest_glob)
-    run_to_completion(records.writeStream.foreachBatch(handle), checkpoint)
-    if published_snapshot(spark, table) is None:
-        # The stream had nothing new, but the table is not (or no longer) the
-        # refresh's output, e.g. another job replaced it: publish the newest
-        # complete download of the whole manifest.
-        reader = spark.read.schema(MANIFEST_SCHEMA)
-        if manifest_glob:
-            reader = reader.option("pathGlobFilter", manifest_glob)
-        handle(reader.parquet(manifest_folder), -1)
+    handled = records.writeStream.foreachBatch(lambda batch, _: publish_newest(batch.sparkSession))
+    run_to_completion(handled, checkpoint)
+    publish_newest(spark)  # another job may have replaced the table since the last record
     if not spark.catalog.tableExists(table):
         return spark.createDataFrame([], LONG_SCHEMA)
     return read_store(spark, table)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmix.operators.series import stack_bands
 from gridmix.operators.filters import filter_equal
-from gridmix.plans.export_jobs import csv_lines_to_long
+from gridmix.plans.export_jobs import csv_exports_to_long, csv_lines_to_long
 from gridmix.sources.exports import ExportFormatError, parse_single_export
 from lines import GOLDEN, export_lines
 
@@ -193,3 +193,11 @@ def test_long_quoted_comment_is_read_whole(spark):
     assert row.eolien_mw == 3.0
     rows = long_of(spark, [head, line])[0].collect()
     assert len(rows) == 3
+
+
+def test_a_download_without_header_line_is_reported(spark):
+    lines = spark.createDataFrame(
+        [(7, i, x) for i, x in enumerate(GOLDEN)] + [(8, 1, GOLDEN[1])], "snapshot_id bigint, line_no bigint, line string")
+    out = csv_exports_to_long(lines)
+    assert {r.snapshot_id for r in out.long.select("snapshot_id").distinct().collect()} <= {7}
+    assert [r.snapshot_id for r in out.faults.collect()] == [8]

@@ -58,11 +58,11 @@ def test_superseded_versions_are_dropped(spark, small):
     assert len(versions) == 2
 
 
-def test_published_region_filter_prunes_partitions(spark, small):
+def test_published_region_filter_reaches_the_scan(spark, small):
     store_jobs.replace_table(spark, small, "prune_test.production_mix")
     df = read_store(spark, "prune_test.production_mix").where("region = 'Bretagne'")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(region" in plan
+    assert "EqualTo(region,Bretagne)" in plan.split("PushedFilters")[1]
 
 
 def test_remote_source_reads_each_url_as_one_slice(spark):
@@ -117,3 +117,18 @@ def test_regional_mix_reads_one_region_and_sums_repeats_before_shuffling(spark,
     assert "EqualTo(region,Auvergne-Rhône-Alpes)" in plan
     scan_side = plan[plan.rindex("Exchange"):]
     assert "partial_sum" in scan_side
+
+
+def test_published_table_keeps_empty_text_apart_from_null(spark):
+    rows = [(None, "", "eolien_mw", 1.0), (None, None, "eolien_mw", 2.0), (None, "B", "eolien_mw", 3.0)]
+    df = spark.createDataFrame(rows, "date_heure timestamp, region string, filiere string, consommation double")
+    publish(df, "empty_text.production_mix", ("region", "date_heure"))
+    found = spark.table("empty_text.production_mix").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[3]) == rows
+
+
+def test_facet_takes_a_one_shot_iterator(spark):
+    from gridmix.operators.filters import filter_facet
+    df = spark.createDataFrame([("A",), (None,)], "region string")
+    assert filter_facet(df, "region", iter([None])).count() == 0
+    assert filter_facet(df, "region", iter(["A"])).count() == 1

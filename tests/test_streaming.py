@@ -89,7 +89,6 @@ def test_upsert_waits_for_a_late_manifest_record(spark, small):
     assert early.where(F.col("snapshot_id") == first).count() == 0
     # The record of the first download arrives after its readings.
     manifest_file(spark, manifests, "m2", [record(spark, small, first)])
-    write_part(spark, small, "readings", src, rest[0], "part-again")
     final = readings_stream.stream_upsert_latest(spark, src, manifests, home, "*.parquet")
     readings = spark.read.parquet(f"{small}/readings.parquet")
     assert rows(final) == rows(latest_readings(readings, manifest))
@@ -171,6 +170,41 @@ def test_refresh_follows_newest_complete_and_never_rolls_back(spark, small):
     assert rows(restored) == rows(expected)
 
 
+def test_refresh_ignores_an_old_record_after_another_job_published(spark, small):
+    from gridmix.config import ExportConfig
+    config = ExportConfig(table="refresh_other.production_mix")
+    ordered = [r.snapshot_id for r in spark.read.parquet(f"{small}/snapshots.parquet")
+               .dropDuplicates(["snapshot_id"]).where("status = 'complete'")
+               .orderBy("published_at", "snapshot_id").collect()]
+    folder, ck = scratch(), scratch()
+    manifest_file(spark, folder, "m1", [record(spark, small, ordered[-1])])
+    refresh_latest(spark, folder, small, ck, config=config)
+    publish(spark.read.parquet(f"{small}/mix_store.parquet"), config.table)
+    manifest_file(spark, folder, "m2", [record(spark, small, ordered[0])])
+    refresh_latest(spark, folder, small, ck, config=config)
+    assert published_snapshot(spark, config.table)[1] == ordered[-1]
+
+
+def test_refresh_goes_on_with_a_good_download_after_a_broken_one(spark):
+    import datetime as dt
+    from gridmix.config import ExportConfig
+    config = ExportConfig(table="refresh_mended.production_mix")
+    tables, folder, ck = scratch(), scratch(), scratch()
+    # Made-up downloads; the header of the first lacks the pumping column.
+    lines = [(98, i, x) for i, x in enumerate([GOLDEN[0].replace(";Pompage (MW)", ""), GOLDEN[1]])]
+    lines += [(99, i, x) for i, x in enumerate(GOLDEN)]
+    spark.createDataFrame(lines, "snapshot_id bigint, line_no bigint, line string").write.parquet(
+        f"{tables}/export_lines.parquet")
+    at = dt.datetime(2030, 1, 1)
+    manifest_file(spark, folder, "m1", [(98, at, 2024, "Europe/Berlin", "csv", "complete", "x")])
+    with pytest.raises(Exception):
+        refresh_latest(spark, folder, tables, ck, config=config)
+    manifest_file(spark, folder, "m2", [
+        (99, at + dt.timedelta(days=1), 2024, "Europe/Berlin", "csv", "complete", "x")])
+    assert refresh_latest(spark, folder, tables, ck, config=config).count() > 0
+    assert published_snapshot(spark, config.table)[1] == 99
+
+
 def test_refresh_failure_keeps_previous_table(spark, small):
     table = "refresh_fail.production_mix"
     from gridmix.config import ExportConfig
