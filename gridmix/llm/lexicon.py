@@ -14,6 +14,7 @@ import hashlib
 import os
 import sys
 import tempfile
+import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.llm.tables import read_table
+from gridmix.llm.tables import read_table, written
 from gridmix.llm.tokens import WordIds, tokenizer_path, words_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,10 +38,22 @@ DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 str
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
-    """The ``size`` most frequent words over all texts, ties in word order."""
+    """The most frequent words over all texts, ``size`` at most.
+
+    Words are first counted by the order of magnitude of their frequency, an
+    eighth of a power of two each; the most frequent magnitudes that fit are
+    taken whole, so no more than ``size`` words ever leave the executors.
+    """
     words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return [r["word"] for r in counts.collect()]
+    magnitude = F.floor(8 * F.log2("count")).alias("magnitude")
+    counts = written(words.groupBy("word").count().where("count > 1").select("word", magnitude), "frequent_words")
+    taken, lowest = 0, None
+    for row in sorted(counts.groupBy("magnitude").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > size:
+            break
+        lowest = row["magnitude"]
+    return [] if lowest is None else [r["word"] for r in counts.where(F.col("magnitude") >= lowest).collect()]
 
 
 def compile_lexicon(words: Sequence[str], ids: WordIds) -> np.ndarray:
@@ -121,7 +134,7 @@ class Lexicon:
 
 def share_lexicon(spark: SparkSession, compiled: np.ndarray) -> str:
     """Hand the lexicon to all executors, also later ones; returns its file name."""
-    name = f"lexicon-{hashlib.sha256(compiled.tobytes()).hexdigest()[:20]}.npy"
+    name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), name)
     np.save(path, compiled)
     spark.sparkContext.addFile(path)
