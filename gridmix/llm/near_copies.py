@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.llm.components import components
-from gridmix.llm.tables import read_table, written
+from gridmix.llm.tables import join_hot_keys, read_table, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -166,7 +166,8 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """
     signed = written(signatures(docs, size), "signatures")
     classes = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("class_id"))
-    members = written(signed.join(classes, "text_key", "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
+    labelled = join_hot_keys(signed.select("doc_id", "n_shingles", "text_key"), classes, "text_key")
+    members = written(labelled.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
     firsts = signed.join(members.where("doc_id = class_id").select("doc_id"), "doc_id").where("bands IS NOT NULL")
     firsts = written(firsts.select("doc_id", "n_shingles", "bands", "level", "sketch", "coarser"), "class_signatures")
 
@@ -201,7 +202,7 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     more = confirmed(left_over.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")), docs, size)
     groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
-    grouped = members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
+    grouped = join_hot_keys(members, groups.withColumnRenamed("id", "class_id"), "class_id")
     component = F.coalesce("component", "class_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 

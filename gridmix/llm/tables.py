@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmix.session import new_work_path, read_table
 
-__all__ = ["read_table", "written"]
+__all__ = ["join_hot_keys", "read_table", "written"]
+
+HOT_KEYS = 1000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -19,3 +22,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_hot_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``other``, which holds each ``key`` once at most.
+
+    Any number of ``rows`` may share a key or have none. Keys with over a
+    thousandth of all rows number a thousand at most, so what belongs to them
+    is broadcast and their rows stay where they are; rows without a key do too.
+    """
+    has_key = F.col(key).isNotNull()
+    counts = rows.where(has_key).groupBy(key).count()
+    hot = written(counts.where(F.col("count") * HOT_KEYS > rows.count()).select(key), "hot_keys")
+    held = rows.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(other.join(F.broadcast(hot), key)), key, "left")
+    moved = rows.where(has_key).join(F.broadcast(hot), key, "left_anti").join(other, key, "left")
+    return held.unionByName(moved).unionByName(rows.where(~has_key), allowMissingColumns=True)
