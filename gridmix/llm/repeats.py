@@ -1,7 +1,7 @@
 """Remove long passages that occur more than once, byte for byte.
 
 A whole corpus has no suffix array in one place, so equal strings are first
-brought together. In every string of 200 bytes the run of 16 bytes with the
+brought together. In every string of 200 bytes the run of 64 bytes with the
 smallest hash is its anchor; equal strings have equal anchors at equal places.
 Neighbouring strings share an anchor and form a stretch of text, and only
 stretches with equal anchors can hold equal strings. Where all stretches of an
@@ -29,7 +29,7 @@ from gridmix.llm.tables import read_table, written
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 64
 # Distinct stretches of one anchor that meet in one task; beyond it their strings are counted one by one.
 TOGETHER = 20_000
 # Bytes of stretches that are sorted at once, to bound a task's memory.
