@@ -33,7 +33,7 @@ ANCHOR_BYTES = 64
 # Distinct stretches of one anchor that meet in one task; beyond it their strings are counted one by one.
 TOGETHER = 20_000
 # Bytes of stretches that are sorted at once, to bound a task's memory.
-SORTED_TOGETHER = 4_000_000
+SORTED_TOGETHER = 2_000_000
 # Bytes of a long text that are searched for anchors at once.
 SEARCHED_TOGETHER = 1 << 22
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
