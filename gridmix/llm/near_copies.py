@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.llm.components import components
-from gridmix.llm.tables import read_table, written
+from gridmix.llm.tables import distinct_documents, read_table, with_former_ids, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -161,9 +161,11 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     Documents are linked if their sets of ``size``-word shingles have a
     similarity of 0.8 or more; ``component_id`` is the smallest doc_id that
     links lead to, and only that document is ``kept``. Null texts and texts
-    without words have no shingles and are linked with nothing. An empty table
-    gives no rows; other columns are ignored.
+    without words have no shingles and are linked with nothing. Rows that repeat
+    both id and text are one document and give one row. An empty table gives no
+    rows; other columns are ignored.
     """
+    docs, ids = distinct_documents(docs)
     signed = written(signatures(docs, size), "signatures")
     classes = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("class_id"))
     members = written(signed.join(classes, "text_key", "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
@@ -203,13 +205,19 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     grouped = members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    found = grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return with_former_ids(found, ids, "doc_id", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, columns unchanged."""
+    """``docs`` with one document of each near-duplicate group, columns unchanged.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    docs, ids = distinct_documents(docs)
     groups = near_copy_groups(docs, size)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return with_former_ids(kept, ids, "doc_id")
 
 
 def four_word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.llm.tables import read_table, written
+from gridmix.llm.tables import distinct_documents, read_table, with_former_ids, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -247,7 +247,8 @@ def repeated_spans(docs: DataFrame, size: int = MIN_BYTES, together: int = TOGET
     """Runs of strings of ``size`` bytes that occur more than once.
 
     Returns (doc_id, first, strings): the strings that start at ``first`` and
-    the ``strings`` - 1 bytes after it. Runs of a document may touch.
+    the ``strings`` - 1 bytes after it. Runs of a document may touch. Ids must
+    be unique.
     """
     found = written(find_stretches(docs, size), "stretches")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("n > 1")
@@ -283,9 +284,11 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     Returns doc_id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and
     ``kept`` (what remains, as bytes). A string of ``size`` bytes that starts
     anywhere else too, in the same or another document, is removed wherever it
-    occurs. A null text counts as empty; an empty table gives no rows; other
-    columns are ignored.
+    occurs. Rows that repeat both id and text are one document and give one row.
+    A null text counts as empty; an empty table gives no rows; other columns are
+    ignored.
     """
+    docs, ids = distinct_documents(docs)
     spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +304,8 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    return joined.mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    removed = joined.mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return with_former_ids(removed, ids, "doc_id")
 
 
 def without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
@@ -309,8 +313,10 @@ def without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
 
     All other columns stay, ``n_chars`` excepted, which follows the text where
     it exists. Letters that lose a part of their bytes go as a whole. Texts
-    without repeats are unchanged, null ones stay null.
+    without repeats are unchanged, null ones stay null. Of rows that repeat both
+    id and text, one stays.
     """
+    docs, ids = distinct_documents(docs)
     removed = remove_repeats(docs, size).where("n_removed > 0")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,7 +328,7 @@ def without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     joined = docs.join(changed, docs["doc_id"] == changed["_id"], "left")
     text = F.coalesce(changed["_text"], docs["text"])
     new = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return joined.select(*(new.get(c, docs[c]).alias(c) for c in docs.columns))
+    return with_former_ids(joined.select(*(new.get(c, docs[c]).alias(c) for c in docs.columns)), ids, "doc_id")
 
 
 def removal_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmix.session import new_work_path, read_table
 
-__all__ = ["read_table", "written"]
+__all__ = ["distinct_documents", "read_table", "with_former_ids", "written"]
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -19,3 +20,30 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def distinct_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` with one row for each text of each ``doc_id``, under unique ids.
+
+    A load that ran twice repeats whole rows; they are one document. If no id
+    repeats, ``docs`` is returned as it is, with None. Otherwise all rows get
+    new ids in the order of the old ones, which come second (row_id, former).
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs, None
+    once = docs.dropDuplicates(["doc_id", "text"]).sort("doc_id", F.xxhash64("text"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    rows = written(once.select(F.monotonically_increasing_id().alias("row_id"), row), "distinct_documents")
+    unique = rows.select(*(F.col("row_id" if c == "doc_id" else f"row.`{c}`").alias(c) for c in docs.columns))
+    return unique, rows.select("row_id", F.col("row.doc_id").alias("former"))
+
+
+def with_former_ids(df: DataFrame, ids: DataFrame | None, *columns: str) -> DataFrame:
+    """``df`` with the ids in ``columns`` as they were before ``distinct_documents``."""
+    if ids is None:
+        return df
+    names = df.columns
+    for column in columns:
+        numbered = df.select(F.col(column).alias("row_id"), F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"))
+        df = numbered.join(ids, "row_id").select(*(F.col("former" if c == column else f"row.`{c}`").alias(c) for c in names))
+    return df

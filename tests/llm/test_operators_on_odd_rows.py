@@ -133,6 +133,24 @@ def test_texts_lose_their_repeats(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    texts = made_up_texts()
+    # Document 3 was loaded three times; id 5 stands for two different texts.
+    rows = [(i, texts[i], "en", None, 1, "clash", "clash") for i in (3, 3, 3, 5, 6, 0, 10)]
+    rows.append((5, texts[7], "en", None, 1, "clash", "clash"))
+    df = spark.createDataFrame(rows, SCHEMA)
+    wanted = sorted([(0, texts[0]), (3, texts[3]), (5, texts[5]), (5, texts[7]), (6, texts[6])])
+    groups = near_copies.near_copy_groups(df).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in groups) == [
+        (0, 0, True), (3, 3, True), (5, 5, True), (5, 5, True), (6, 6, True), (10, 0, False)]
+    kept = near_copies.keep_one_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == wanted
+    assert sorted((r.doc_id, r.text) for r in repeats.without_repeats(kept).collect()) == wanted
+    alone = repeats.without_repeats(df.where("doc_id IN (3, 5, 6)"))
+    assert sorted((r.doc_id, r.text) for r in alone.collect()) == wanted[1:]
+
+
 def test_quality_statistics_and_verdict(docs, none):
     found = {r.doc_id: r for r in quality.with_statistics(docs.select("doc_id", "text")).collect()}
     for i, text in enumerate(made_up_texts()):
