@@ -21,9 +21,12 @@ EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w.-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)"
+# Groups of digits of which some may be a card: other numbers can stand next to it.
+NUMBERS = r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\w)(?:[ -]\d{1,19}+(?!\w))*+"
+# How cards are written; a trailing separator belongs to what follows.
+CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8})[ -]?$"
 SECRET = r"(?<!\w)[0-9a-f]{32,64}(?!\w)"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, SECRET))
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS, SECRET))
 
 
 def once(value: Column, then) -> Column:
@@ -91,14 +94,41 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-check_sum(digits), F.lit(10)).cast("string")
 
 
+def without_last(digits: Column) -> Column:
+    return F.substring(digits, F.lit(1), F.length(digits) - 1)
+
+
 def card(value: Column, key: Column) -> Column:
-    """Another card number with a valid check digit; a number without one stays."""
-    def changed(digits: Column) -> Column:
-        body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        new = once(permuted_digits(body, F.concat(key, F.lit("card"))), lambda b: F.concat(b, check_digit(b)))
-        return F.when(check_digit(body) == F.substring(digits, -1, 1), refilled(value, new)).otherwise(value)
+    """Another card number with a valid check digit."""
+    body = without_last(digits_of(value))
+    return refilled(value, once(permuted_digits(body, F.concat(key, F.lit("card"))), lambda b: F.concat(b, check_digit(b))))
+
+
+def cards(value: Column, key: Column) -> Column:
+    """Groups of digits with every card among them replaced; other numbers stay.
+
+    A card is a run of whole groups with a valid check digit that is written
+    like one, or that is all of ``value``. From each group on, the shortest
+    counts, so that a number after a card is not taken into it.
+    """
+    def replaced(groups: Column) -> Column:
+        n = F.size(groups)
+
+        def is_card(text: Column) -> Column:
+            valid = lambda d: F.length(d).between(13, 19) & (check_digit(without_last(d)) == F.substring(d, -1, 1))
+            return F.when(text.rlike(CARD) | (text == value), once(digits_of(text), valid)).otherwise(False)
+
+        def put(state: Column, i: Column) -> Column:
+            runs = F.transform(F.sequence(i, F.least(n, i + 18)), lambda j: F.struct(F.array_join(F.slice(groups, i, j - i + 1), "").alias("text"), (j + 1).alias("next")))
+            first = F.get(F.filter(runs, lambda run: is_card(run["text"])), F.lit(0))
+            return F.when(i < state["next"], state).otherwise(once(first, lambda run: F.struct(
+                F.concat(state["done"], F.when(run.isNull(), groups[i - 1]).otherwise(card(run["text"], key))).alias("done"),
+                F.coalesce(run["next"], i + 1).alias("next"),
+            )))
+
+        return F.aggregate(F.sequence(F.lit(1), n), F.struct(F.lit("").alias("done"), F.lit(1).alias("next")), put)["done"]
 
-    return once(digits_of(value), changed)
+    return once(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
 
 
 def phone(value: Column, key: Column) -> Column:
@@ -149,7 +179,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date(value, key))
         .when(value.rlike(r"^[+(]"), phone(value, key))
         .when(value.rlike(r"[a-f]|\d{20}"), F.substring(F.concat(F.sha2(F.concat(key, value), 256)), F.lit(1), F.length(value)))
-        .otherwise(card(value, key))
+        .otherwise(cards(value, key))
     )
 
 

@@ -186,6 +186,22 @@ def test_pseudonyms_keep_format_and_link_values(spark, none):
     assert pseudonyms.pseudonymise(none, "key").count() == 0
 
 
+def pseudonyms_of(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.text for r in pseudonyms.pseudonymise(df, "key").orderBy("doc_id").collect()]
+
+
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # Made-up card numbers.
+    plain, spaced = "4799134681044206", "4799 1346 8104 4206"
+    around = ["{} 12/27", "{} 123", "2 {}", "2024 {} 77", "{0} {0}", "no. 15-{}, 3 of 4"]
+    found = pseudonyms_of(spark, [plain, spaced, *(a.format(c) for c in (plain, spaced) for a in around)])
+    assert found[0] != plain and found[1].replace(" ", "") == found[0]
+    assert found[2:] == [a.format(c) for c in found[:2] for a in around]
+    years = " ".join(map(str, range(1950, 1954))) + " 12 15 18"
+    assert pseudonyms_of(spark, [years]) == [years]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
