@@ -25,7 +25,7 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1
 NUMBERS = r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\w)(?:[ -]\d{1,19}+(?!\w))*+"
 # How cards are written; a trailing separator belongs to what follows.
 CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8})[ -]?$"
-SECRET = r"(?<!\w)[0-9a-f]{32,64}(?!\w)"
+SECRET = r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)"
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS, SECRET))
 
 
@@ -170,6 +170,12 @@ def letters(value: Column, key: Column, n: int) -> Column:
     return F.translate(F.substring(F.sha2(F.concat_ws("|", key, value), 256), 1, n), "0123456789", "ghijklmnop")
 
 
+def secret(value: Column, key: Column) -> Column:
+    """Another hexadecimal key, in capitals if ``value`` has no small letters."""
+    new = F.substring(F.sha2(F.concat(key, F.lower(value)), 256), F.lit(1), F.length(value))
+    return F.when(value.rlike("[A-F]") & ~value.rlike("[a-f]"), F.upper(new)).otherwise(new)
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one piece of personal data found by ``PERSONAL``."""
     mail = F.lower(value)
@@ -178,7 +184,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.rlike(r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"), address(value, key))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date(value, key))
         .when(value.rlike(r"^[+(]"), phone(value, key))
-        .when(value.rlike(r"[a-f]|\d{20}"), F.substring(F.concat(F.sha2(F.concat(key, value), 256)), F.lit(1), F.length(value)))
+        .when(value.rlike(f"^{SECRET}$"), secret(value, key))
         .otherwise(cards(value, key))
     )
 

@@ -202,6 +202,14 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert pseudonyms_of(spark, [years]) == [years]
 
 
+def test_keys_in_capitals_are_replaced_by_capitals(spark):
+    # A made-up key.
+    small = "0123456789abcdef0123456789abcdef01234567"
+    found = pseudonyms_of(spark, [small, f"key {small.upper()}.", small[:20] + small[20:].upper()])
+    assert found[0] != small and len(found[0]) == 40
+    assert found[1:] == [f"key {found[0].upper()}.", found[0]]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
