@@ -19,10 +19,24 @@ KEY_SETTING = "spark.gridmix.pseudonymKey"
 ROUNDS = 8
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
-DATE = r"(?<![\w.-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+# Year first, or day (or month) first; a time may follow.
+DATE = (
+    r"(?<![\w.-])(?:(?:19|20)\d\d-\d\d-\d\d|(?<!/)(?:19|20)\d\d/\d\d/\d\d(?!/)"
+    r"|(?:(?<!/)\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d?-\d\d?-)(?:19|20)\d\d(?!/))(?:(?=[Tt]\d\d)|(?![\w-]))"
+)
+# Numbers without an international code: pairs after a 0, area codes with a 0, and three groups of 3, 3 and 4.
+NATIONAL = (
+    r"(?<![\w.])(?:0[1-9](?:[ .-]?\d\d){4}|0\d{2,3}[ .-]\d{3,4}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,8}"
+    r"|(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4})(?!\w)"
+)
+# With a code, a number has 15 digits at most; where its length is known, a number after it is left out.
+PHONE = (
+    r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
+    r"|\+(?:33[ .-]?[1-9](?:[ .-]?\d\d){4}|1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}|\d{1,3}[ .-]?\(0\)(?:[ .-]?\d){7,11}|\d(?:[ .-]?\d){6,14})(?!\w)"
+    rf"|{NATIONAL}"
+)
 # Groups of digits of which some may be a card: other numbers can stand next to it.
-NUMBERS = r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\w)(?:[ -]\d{1,19}+(?!\w))*+"
+NUMBERS = rf"(?<![\w.])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+(?!\w)(?:[ -](?!{DATE}|{NATIONAL})\d{{1,19}}+(?!\w))*+"
 # How cards are written; a trailing separator belongs to what follows.
 CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8})[ -]?$"
 SECRET = r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)"
@@ -150,8 +164,9 @@ def address(value: Column, key: Column) -> Column:
 
 
 def date(value: Column, key: Column) -> Column:
-    """Another day of the same century; what is no date stays.
+    """Another day of the same century, written alike; what is no date stays.
 
+    The day comes before the month unless only the other order gives a date.
     1900 to 1999 has 92 * 397 days, 2000 to 2099 has 75 * 487.
     """
     def changed(day: Column) -> Column:
@@ -159,10 +174,21 @@ def date(value: Column, key: Column) -> Column:
         outer, inner = F.when(F.year(day) < 2000, 92).otherwise(75), F.when(F.year(day) < 2000, 397).otherwise(487)
         at = F.datediff(day, first)
         pair = permuted(F.floor(at / inner), at % inner, outer, inner, F.concat_ws("|", key, F.lit("date"), first))
-        new = once(pair, lambda p: F.date_add(first, (p["l"] * inner + p["r"]).cast("int")).cast("string"))
+        new = once(pair, lambda p: once(F.date_add(first, (p["l"] * inner + p["r"]).cast("int")), written_alike))
         return F.when(day.isNull(), value).otherwise(new)
 
-    return once(F.try_to_date(value, "yyyy-MM-dd"), changed)
+    parts = F.split(value, r"\D")
+    year_first = value.rlike(r"^\d{4}")
+    read = lambda *order: F.try_to_date(F.concat_ws("-", *(parts[i] for i in order)), "yyyy-M-d")
+    day_first = read(2, 1, 0)
+
+    def written_alike(new: Column) -> Column:
+        short = value.rlike(r"\b\d\b")
+        day, month = (F.when(short, x.cast("string")).otherwise(F.lpad(x.cast("string"), 2, "0")) for x in (F.day(new), F.month(new)))
+        year_last = F.concat_ws("-", F.when(day_first.isNull(), month).otherwise(day), F.when(day_first.isNull(), day).otherwise(month), F.year(new))
+        return F.replace(F.when(year_first, new.cast("string")).otherwise(year_last), F.lit("-"), F.regexp_extract(value, r"\D", 0))
+
+    return once(F.when(year_first, read(0, 1, 2)).otherwise(F.coalesce(day_first, read(2, 0, 1))), changed)
 
 
 def letters(value: Column, key: Column, n: int) -> Column:
@@ -182,8 +208,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     return (
         F.when(value.contains("@"), F.concat(letters(mail, key, 12), F.lit("@"), letters(F.substring_index(mail, "@", -1), key, 8), F.lit(".example")))
         .when(value.rlike(r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"), address(value, key))
-        .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), date(value, key))
-        .when(value.rlike(r"^[+(]"), phone(value, key))
+        .when(value.rlike(f"^{DATE}$"), date(value, key))
+        .when(value.rlike(f"^(?:{PHONE})$"), phone(value, key))
         .when(value.rlike(f"^{SECRET}$"), secret(value, key))
         .otherwise(cards(value, key))
     )

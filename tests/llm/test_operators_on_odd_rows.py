@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -210,6 +211,30 @@ def test_keys_in_capitals_are_replaced_by_capitals(spark):
     assert found[1:] == [f"key {found[0].upper()}.", found[0]]
 
 
+def test_phone_numbers_of_all_layouts_are_replaced(spark):
+    # Made-up phone and card numbers.
+    phones = ["269-555-3296", "1-269-555-3296", "06 12 34 56 78", "0612345678", "+33 6 12 34 56 78", "+33 1 23 45 67 89",
+              "020 7946 0958", "030 1234567", "+49 30 123456", "(269) 555-3296"]
+    found = pseudonyms_of(spark, [*phones, *(f"4799134681044206 {p} 4799134681044206" for p in phones), "4799134681044206"])
+    for old, new, between in zip(phones, found, found[len(phones):]):
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+        assert between == f"{found[-1]} {new} {found[-1]}"
+    others = ["123-45-678", "169-555-3296", "3 4 5", "12.5 100 200"]
+    assert pseudonyms_of(spark, others) == others
+
+
+def test_dates_of_all_layouts_are_replaced(spark):
+    # Made-up dates.
+    texts = ["1987-02-28", "1987-02-28T08:15", "1987/02/28", "28/02/1987", "28.02.1987", "28-02-1987", "02/28/1987", "on 3/4/1987."]
+    found = pseudonyms_of(spark, texts)
+    year, month, day = found[0].split("-")
+    assert found[0] != texts[0] and found[1:7] == [
+        f"{found[0]}T08:15", f"{year}/{month}/{day}", f"{day}/{month}/{year}", f"{day}.{month}.{year}", f"{day}-{month}-{year}", f"{month}/{day}/{year}"]
+    assert re.fullmatch(r"on \d+/\d+/19\d\d\.", found[7]) and found[7] != texts[7]
+    others = ["1987-02-30T08:15", "31/02/1987", "31.13.1987", "28/02/87654", "/2024/02/28/"]
+    assert pseudonyms_of(spark, others) == others
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
