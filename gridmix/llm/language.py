@@ -5,11 +5,13 @@ what follows them in labelled texts. A byte seen in the longest context costs
 its share there; one that is not costs the context's escape and is looked up
 in the next shorter one, down to equal chances for all bytes. After training
 the statistics stay frozen, so the cost of a byte depends on it and the bytes
-before it alone. All contexts are resolved once into a table of costs, and a
-text's code length in each language is a sum of lookups. The shortest wins.
+before it alone. Every sequence that occurs is resolved once into a table of
+costs, and a text's code length in each language is a sum of lookups; what
+never occurred is looked up by its escapes. The shortest wins.
 
-Every labelled text counts; only the table of distinct byte sequences reaches
-the driver, which the size of the byte classes bounds.
+Every labelled text and all 256 byte values count, so that the letters of a
+small language stay apart beside a large one of another script. Only the
+distinct sequences of ``ORDER`` + 1 bytes and their counts reach the driver.
 """
 
 from __future__ import annotations
@@ -28,65 +30,38 @@ from gridmix.llm.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 3
-# Letters count in lower case; rare bytes, digits and punctuation share classes.
-CLASSES = 40
 UNKNOWN = "und"
 # Bytes that are scored together, to bound a task's memory.
 SCORED_TOGETHER = 2_000_000
 PREDICTIONS = "doc_id bigint, lang_pred string, score double"
 
 
-def byte_classes(counts: np.ndarray) -> np.ndarray:
-    """Class of each byte value: the most frequent keep their own, white space
-    is 0, digits 1 and everything else 2."""
-    folded = np.arange(256)
-    folded[65:91] += 32
-    totals = np.bincount(folded, counts, 256)
-    classes = np.full(256, 2, np.uint32)
-    classes[[9, 10, 11, 12, 13, 32]] = 0
-    classes[48:58] = 1
-    own = [b for b in np.argsort(-totals, kind="stable") if (97 <= b < 123 or b >= 128) and totals[b]]
-    classes[own[:CLASSES - 3]] = np.arange(3, 3 + len(own[:CLASSES - 3]))
-    return classes[folded]
+# For sequences of one length, in order: the sequences, their last byte's cost by
+# language, and the contexts before that byte with the cost of their escape.
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def grams(texts: bytes, classes: np.ndarray) -> np.ndarray:
-    """Number of the ``ORDER`` + 1 classes that end at each byte.
+def grams(text: bytes) -> np.ndarray:
+    """The ``ORDER`` + 1 bytes that end at each byte, as one number.
 
-    White space stands before the first byte.
+    Spaces stand before the first byte.
     """
-    code = classes[np.frombuffer(texts, np.uint8)]
-    padded = np.concatenate([np.zeros(ORDER, np.uint32), code])
-    out = np.zeros(len(code), np.uint32)
+    padded = np.frombuffer(b" " * ORDER + text, np.uint8).astype(np.uint32)
+    out = np.zeros(len(text), np.uint32)
     for i in range(ORDER + 1):
-        out = out * CLASSES + padded[i:i + len(code)]
+        out = (out << np.uint32(8)) | padded[i:i + len(text)]
     return out
 
 
-def byte_counts(docs: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(np.frombuffer((text.as_py() or "").encode(), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total)], ["byte", "n"])
-
-    found = docs.select("text").mapInArrow(count, "byte int, n bigint").groupBy("byte").agg(F.sum("n").alias("n"))
-    out = np.zeros(256)
-    for row in found.collect():
-        out[row["byte"]] = row["n"]
-    return out
-
-
-def gram_counts(docs: DataFrame, classes: np.ndarray) -> DataFrame:
-    """How often each sequence of classes occurs in the texts of each language."""
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """How often each sequence of bytes occurs in the texts of each language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), dtype=object)
             for lang in sorted(set(langs)):
                 texts = (batch["text"][int(i)].as_py().encode() for i in np.flatnonzero(langs == lang))
-                found, n = np.unique(np.concatenate([grams(t, classes) for t in texts]), return_counts=True)
+                found, n = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(n)), pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["lang", "gram", "n"]
                 )
@@ -95,42 +70,65 @@ def gram_counts(docs: DataFrame, classes: np.ndarray) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each sequence's last class after the ones before it.
+def code_lengths(found: np.ndarray, lang: np.ndarray, n: np.ndarray, n_langs: int) -> list[Level]:
+    """Bits for the last byte of each sequence after the ones before it.
 
-    ``counts`` by sequence. In a context with t bytes of d kinds, a kind seen
-    n times gets n / (t + d) and the escape d / (t + d).
+    ``found`` occurs ``n`` times in the language of number ``lang``. In a
+    context with t bytes of d kinds, a kind seen n times gets n / (t + d) and
+    the escape d / (t + d). The shortest sequences come first.
     """
-    chance = np.full(CLASSES, 1 / CLASSES)
+    levels: list[Level] = []
+    last, chance = np.zeros(1, np.uint32), np.full((1, n_langs), 1 / 256)
     for order in range(ORDER + 1):
-        seen = counts.reshape(-1, CLASSES ** (order + 1)).sum(axis=0).reshape(-1, CLASSES).astype(np.float64)
-        kinds = (seen > 0).sum(axis=1, keepdims=True)
-        whole = seen.sum(axis=1, keepdims=True) + kinds
-        shorter = np.tile(chance.reshape(-1, CLASSES), (len(seen) * CLASSES // chance.size, 1))
+        keys, place = np.unique(found & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+        seen = np.bincount(place * n_langs + lang, n, len(keys) * n_langs).reshape(-1, n_langs)
+        contexts, starts, following = np.unique(keys >> np.uint32(8), return_index=True, return_counts=True)
+        kinds = np.add.reduceat((seen > 0).astype(np.float64), starts)
+        whole = np.add.reduceat(seen, starts) + kinds
         escape = np.where(whole > 0, kinds / np.maximum(whole, 1), 1.0)
-        chance = np.where(seen > 0, seen / np.maximum(whole, 1), escape * shorter)
-    return -np.log2(chance).astype(np.float32).ravel()
+        context = np.repeat(np.arange(len(contexts)), following)
+        shorter = chance[np.searchsorted(last, keys & np.uint32(256 ** order - 1))]
+        chance = np.where(seen > 0, seen / np.maximum(whole, 1)[context], escape[context] * shorter)
+        levels.append((keys, -np.log2(chance).astype(np.float32), contexts, -np.log2(escape).astype(np.float32)))
+        last = keys
+    return levels
+
 
+def summed(keys: np.ndarray, costs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the costs of all ``wanted`` that are in ``keys``, and which are not."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[place] == wanted
+    return costs[place[known]].sum(axis=0, dtype=np.float64), ~known
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages in order, byte classes and the costs by sequence and language.
+
+def code_length(found: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """Bits of all bytes with the sequences ``found``, by language."""
+    total = np.zeros(levels[0][1].shape[1])
+    for order in range(ORDER, -1, -1):
+        keys, costs, contexts, escapes = levels[order]
+        bits, new = summed(keys, costs, found)
+        found = found[new]
+        total += bits + summed(contexts, escapes, found >> np.uint32(8))[0]
+        found = found & np.uint32(256 ** order - 1)
+    return total + 8 * len(found)
+
+
+def train(labelled: DataFrame) -> tuple[list[str], list[Level]]:
+    """Languages in order, and the costs by sequence and language.
 
     Rows of ``labelled`` (text, lang) with a null in either are left out.
     """
-    docs = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    classes = byte_classes(byte_counts(docs))
-    found = gram_counts(docs, classes).toArrow()
-    names = np.array(found["lang"].to_pylist(), dtype=object)
-    langs = sorted(set(names))
-    costs = np.empty((CLASSES ** (ORDER + 1), len(langs)), np.float32)
-    for i, lang in enumerate(langs):
-        counts = np.zeros(len(costs), np.int64)
-        counts[found["gram"].to_numpy()[names == lang]] = found["n"].to_numpy()[names == lang]
-        costs[:, i] = code_lengths(counts)
-    return langs, classes, costs
-
-
-def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
+    found = gram_counts(labelled.where("text IS NOT NULL AND lang IS NOT NULL")).toArrow()
+    coded = found["lang"].combine_chunks().dictionary_encode()
+    langs = sorted(coded.dictionary.to_pylist())
+    number = np.array([langs.index(x) for x in coded.dictionary.to_pylist()], np.int64)
+    sequences = found["gram"].to_numpy().astype(np.uint32)
+    if not len(sequences):
+        return [], []
+    return langs, code_lengths(sequences, number[coded.indices.to_numpy()], found["n"].to_numpy(), len(langs))
+
+
+def predict(docs: DataFrame, model: tuple[list[str], list[Level]]) -> DataFrame:
     """Language of every whole text of ``docs`` (doc_id, text).
 
     ``score`` is the chance of the predicted language, each language being as
@@ -138,14 +136,14 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
     nothing was learned, give ``und`` with score 0; equal code lengths give
     the language first in order. Other columns are not looked at.
     """
-    langs, classes, _ = model
-    shared = docs.sparkSession.sparkContext.broadcast(model[2])
+    langs = model[0]
+    shared = docs.sparkSession.sparkContext.broadcast(model[1])
 
     def bits(text: bytes) -> np.ndarray:
         total = np.zeros(len(langs))
-        found = grams(text, classes)
+        found = grams(text)
         for at in range(0, len(found), SCORED_TOGETHER):
-            total += shared.value[found[at:at + SCORED_TOGETHER]].sum(axis=0, dtype=np.float64)
+            total += code_length(found[at:at + SCORED_TOGETHER], shared.value)
         return total
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

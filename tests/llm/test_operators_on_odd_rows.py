@@ -282,6 +282,18 @@ def test_language_of_held_out_texts(spark, docs, none):
     assert {r.lang_pred for r in language.predict(docs, language.train(none)).collect()} == {"und"}
 
 
+def test_small_languages_of_one_script_beside_a_large_one(spark):
+    rng = random.Random(3)
+    latin = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöùúûü", k=6)) for _ in range(300)]
+    russian = "мир пить сила жить лист вид книга".split()
+    words = {"la": latin, "ru": russian, "uk": [w.replace("и", "і") for w in russian]}
+    rows = [(k, " ".join(rng.choices(words[k], k=n))) for k, n in (("la", 20_000), ("ru", 40), ("uk", 40))]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    new = [(i, " ".join(rng.choices(words[k], k=10))) for i, k in enumerate(words)]
+    found = language.predict(spark.createDataFrame(new, "doc_id bigint, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == dict(enumerate(words))
+
+
 def test_digest_columns(docs):
     row = lexicon.encode_decode(docs.where("doc_id = 15"), digests=True).first()
     assert row.ids_sha256 == hashlib.sha256(b"").hexdigest()
