@@ -38,29 +38,22 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\x09-\\x0D]"))
     df = docs.withColumn("_words", F.filter(F.split(text, WHITE_SPACE), lambda w: w != "")).withColumn("_lines", lines)
     df = df.withColumn("n_words", F.size("_words").cast("long"))
-    # Words in three-word windows found twice or more: a window's 64-bit hash and its
-    # position are packed into one number, the position in as many low bits as the text
-    # needs, so that sorting brings equal windows together.
-    df = df.withColumn("_room", F.pow(F.lit(2.0), F.ceil(F.log2(F.col("n_words") + 2))).cast("long"))
-    words, room, n = F.col("_words"), F.col("_room"), F.col("n_words").cast("int")
-
-    def packed(i: Column) -> Column:
-        code = F.xxhash64(words[i], words[i + 1], words[i + 2])
-        return code - F.pmod(code, room) + i
-
-    windows = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), packed)))
-    df = df.withColumn("_windows", F.coalesce(windows, F.array().cast("array<bigint>")))
+    # Words in three-word windows found twice or more: sorting by the windows' 64-bit
+    # hashes brings equal windows together.
+    words, n = F.col("_words"), F.col("n_words").cast("int")
+
+    def hashed(i: Column) -> Column:
+        return F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("code"), i.alias("at"))
+
+    windows = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), hashed)))
+    df = df.withColumn("_windows", F.coalesce(windows, F.array().cast("array<struct<code:bigint,at:int>>")))
     sorted_windows = F.col("_windows")
 
     def repeats(x: Column, i: Column) -> Column:
         before, after = F.get(sorted_windows, i - 1), F.get(sorted_windows, i + 1)
-        code = x - F.pmod(x, room)
-        return F.coalesce(before >= code, F.lit(False)) | F.coalesce(after < code + room, F.lit(False))
+        return F.coalesce(before["code"] == x["code"], F.lit(False)) | F.coalesce(after["code"] == x["code"], F.lit(False))
 
-    covered = F.transform(
-        F.filter(sorted_windows, repeats),
-        lambda x: F.array(F.pmod(x, room), F.pmod(x, room) + 1, F.pmod(x, room) + 2),
-    )
+    covered = F.transform(F.filter(sorted_windows, repeats), lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))
     statistics = F.struct(
         "n_words",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),

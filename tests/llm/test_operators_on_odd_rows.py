@@ -165,6 +165,13 @@ def test_quality_statistics_and_verdict(docs, none):
     assert quality.keep_good(none).count() == 0
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # The hashes of these two windows differ in their last 18 bits only.
+    text = " ".join(["a b 5660448 a b 22427805", *(f"w{i}" for i in range(2**17))])
+    df = spark.createDataFrame([(text,)], "text string")
+    assert quality.with_statistics(df).first().n_repeat_words == 0
+
+
 def test_agreeing_rules_weigh_more():
     counts = {(1, 1, 0): 900, (-1, -1, 0): 60, (-1, 1, -1): 20, (1, -1, 1): 20}
     _, weights = quality.estimate(counts, 3)
