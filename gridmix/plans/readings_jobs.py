@@ -135,18 +135,21 @@ def region_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_measure(value) -> F.Column:
     """Text of a measure: whole values without a decimal point, others in
-    plain decimal notation that reads back exactly, null as empty."""
-    whole = (value == F.floor(value)) & (F.abs(value) < F.lit(1e15))
-    java_text = value.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(value.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
+    plain decimal notation that reads back exactly, null as empty.
+
+    A number's own text has the digits that tell it from all others; where it
+    has an exponent, only the decimal point is moved.
+    """
+    text = value.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$", ""), r"\D", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(F.rpad(digits, exponent + 1, "0"), F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))
+    plain = F.when(~text.contains("E"), text).otherwise(
+        F.concat(F.when(value < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
     )
-    text = (
-        F.when(whole, value.cast("long").cast("string"))
-        .when(~java_text.contains("E"), java_text)
-        .otherwise(plain)
-    )
-    return F.coalesce(text, F.lit(""))
+    plain = F.when(value == 0, "0").otherwise(plain)
+    return F.coalesce(F.regexp_replace(plain, r"\.0*$|(\.\d*?[1-9])0+$", "$1"), F.lit(""))
 
 
 def quote_field(text) -> F.Column:

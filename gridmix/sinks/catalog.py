@@ -3,9 +3,12 @@
 A published name is a view over a versioned table. Publishing writes a new
 version, then repoints the view in one catalog operation; readers see either
 the old version or the new one, never a partial or missing table. A failed
-write leaves the view on the old version. Superseded versions are dropped
-after the swap, keeping the one before the current so that readers that
-resolved the view just before the swap can finish.
+write leaves the view on the old version.
+
+Two tables take turns: the view names the one it replaced, and the next publish
+writes there, also in another process. So readers that resolved the view just
+before a swap can finish, and no more than two versions are ever kept. One job
+at a time may publish under a name.
 """
 
 from __future__ import annotations
@@ -17,13 +20,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_MARK = "__v"
-KEEP_PREVIOUS = 1
+# Properties of the view: the version it shows, and the one that is written next.
+CURRENT_KEY, SPARE_KEY = "gridmix.version", "gridmix.spare_version"
 # The default type of written instants has no statistics to skip row groups by.
 TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
-# Versions written by this process; only these are ever dropped.
-_WRITTEN: set[str] = set()
-
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}")
@@ -33,18 +34,16 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def quote_text(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _split(name: str) -> tuple[str, str]:
     ns, _, table = name.rpartition(".")
     return ns, table
 
 
-def _versions(spark: SparkSession, name: str) -> list[str]:
-    ns, table = _split(name)
-    prefix = f"{table}{VERSION_MARK}"
-    listed = spark.catalog.listTables(ns) if ns else spark.catalog.listTables()
-    return sorted(t.name for t in listed if t.name.startswith(prefix) and not t.isTemporary)
-
-
 def new_version_name(name: str) -> str:
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
     return f"{name}{VERSION_MARK}{stamp}{time.time_ns() % 10**9:09d}_{uuid.uuid4().hex[:6]}"
@@ -66,9 +65,10 @@ def publish(
 ) -> str:
     """Replace the table ``name`` with the rows of ``df``, atomically.
 
-    Writes a new version as Parquet, then creates or replaces the view
-    ``name`` over it with the input's column order and ``properties``. Returns
-    the version's table name.
+    Writes a version as Parquet, over the one before the current if there is
+    one, then creates or replaces the view ``name`` over it with the input's
+    column order and ``properties``. Returns the version's table name. ``df``
+    may read the current version, but not the one before it.
 
     With ``sort_by`` the rows are rebalanced on its first column, so that
     adaptive execution splits a large value over several tasks and merges
@@ -81,41 +81,25 @@ def publish(
     if ns:
         ensure_namespace(spark, ns)
     columns = df.columns
-    version = new_version_name(name)
+    known = published_properties(spark, name)
+    spare = known.get(SPARE_KEY)
+    version = spare if spare and spark.catalog.tableExists(spare) else new_version_name(name)
     if sort_by:
         df = df.hint("rebalance", sort_by[0]).sortWithinPartitions(*sort_by)
     before = spark.conf.get(TIMESTAMP_SETTING)
     spark.conf.set(TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
     try:
-        df.write.format("parquet").mode("errorifexists").saveAsTable(version)
+        df.write.format("parquet").mode("overwrite").saveAsTable(version)
     finally:
         spark.conf.set(TIMESTAMP_SETTING, before)
-    _WRITTEN.add(version)
 
-    props = ""
-    if properties:
-        body = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-        props = f" TBLPROPERTIES ({body})"
+    kept = dict(properties or {}) | {CURRENT_KEY: version}
+    if CURRENT_KEY in known:
+        kept[SPARE_KEY] = known[CURRENT_KEY]
+    body = ", ".join(f"{quote_text(k)} = {quote_text(v)}" for k, v in kept.items())
     select = ", ".join(f"`{c}`" for c in columns)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {quote_name(name)}{props} AS "
+        f"CREATE OR REPLACE VIEW {quote_name(name)} TBLPROPERTIES ({body}) AS "
         f"SELECT {select} FROM {quote_name(version)}"
     )
-    drop_superseded(spark, name, version)
     return version
-
-
-def drop_superseded(spark: SparkSession, name: str, current: str) -> None:
-    """Drop versions older than the current one, keeping ``KEEP_PREVIOUS``.
-
-    Only versions this process wrote are dropped.
-    """
-    ns, _ = _split(name)
-    current_table = _split(current)[1]
-    versions = [v for v in _versions(spark, name) if v < current_table]
-    for v in versions[: max(len(versions) - KEEP_PREVIOUS, 0)]:
-        full = f"{ns}.{v}" if ns else v
-        if full in _WRITTEN:
-            spark.sql(f"DROP TABLE IF EXISTS {quote_name(full)}")
-            _WRITTEN.discard(full)
-

@@ -21,7 +21,8 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # The code in this module runs in executors' Python workers. Pickling it by
@@ -50,28 +51,23 @@ class ExportReader(DataSourceReader):
         return [ExportSlice(u) for u in self.urls]
 
     def read(self, partition: ExportSlice) -> Iterator[pa.RecordBatch]:
-        url = partition.url
-        line_no, numbers, texts = 0, [], []
-        with urllib.request.urlopen(url, timeout=self.timeout) as response:
-            for raw in response:
-                text = raw.decode("utf-8")
-                if text.endswith("\n"):
-                    text = text[:-1]
-                numbers.append(line_no)
-                texts.append(text)
-                line_no += 1
-                if len(texts) >= BATCH_LINES:
-                    yield _batch(url, numbers, texts)
-                    numbers, texts = [], []
-        if texts:
-            yield _batch(url, numbers, texts)
-
-
-def _batch(url: str, numbers: list[int], texts: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([url] * len(texts)), pa.array(numbers, pa.int64()), pa.array(texts)],
-        names=["url", "line_no", "line"],
-    )
+        for numbers, texts in fetched_lines(partition.url, self.timeout):
+            columns = [pa.array([partition.url] * len(texts)), pa.array(numbers, pa.int64()), pa.array(texts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["url", "line_no", "line"])
+
+
+def fetched_lines(url: str, timeout: float) -> Iterator[tuple[list[int], list[str]]]:
+    """Numbers and texts of the lines at ``url``, some thousand at a time."""
+    numbers, texts = [], []
+    with urllib.request.urlopen(url, timeout=timeout) as response:
+        for line_no, raw in enumerate(response):
+            numbers.append(line_no)
+            texts.append(raw.decode("utf-8").removesuffix("\n"))
+            if len(texts) >= BATCH_LINES:
+                yield numbers, texts
+                numbers, texts = [], []
+    if texts:
+        yield numbers, texts
 
 
 class ExportDataSource(DataSource):
@@ -103,3 +99,27 @@ def read_exports(
         .option("timeout", str(timeout))
         .load()
     )
+
+
+def fetch_snapshots(snapshots: DataFrame, address: Column | None = None, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
+    """Lines of every CSV download listed in the manifest ``snapshots``.
+
+    Each is fetched once from its ``source_url``, or from ``address`` where a
+    mirror answers for it, and keeps its line texts as they are. The addresses
+    stay in the cluster, so the manifest may be long; a request that fails ends
+    the job. Returns snapshot_id, source_url, line_no and line.
+    """
+    wanted = snapshots.where("file_format = 'csv'").dropDuplicates(["snapshot_id"])
+    asked = wanted.select("snapshot_id", "source_url", (F.col("source_url") if address is None else address).alias("address"))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["snapshot_id", "source_url", "line_no", "line"]
+        for batch in batches:
+            for row in batch.to_pylist():
+                for numbers, texts in fetched_lines(row["address"], timeout):
+                    same = [pa.array([row[c]] * len(texts), k) for c, k in zip(names, (pa.int64(), pa.string()))]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(numbers, pa.int64()), pa.array(texts)], names=names)
+
+    # A stated number of partitions is not merged, so requests run side by side.
+    slices = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return asked.repartition(slices, "snapshot_id").mapInArrow(fetch, "snapshot_id bigint, source_url string, line_no bigint, line string")

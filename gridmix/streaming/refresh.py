@@ -2,11 +2,13 @@
 
 Download records stream in from the manifest. Each micro-batch is a signal to
 look at the whole manifest: its newest complete download (latest
-``published_at``, ties to the larger id) is published unless it is the one
-published already. So a late, older record never rolls the table back, also
-after another job replaced it, and once a newer download has arrived, a broken
-one no longer stands in the way of a restart. The published snapshot is
-recorded on the published view in the same catalog operation that swaps it.
+``published_at``, ties to the larger id) is published if it is newer than the
+one published already. So a late, older record never rolls the table back, also
+after another job replaced it or records were archived, and once a newer
+download has arrived, a broken one no longer stands in the way of a restart. The
+published snapshot and the manifest it came from are recorded on the published
+view in the same catalog operation that swaps it; downloads of another manifest
+are not compared with it.
 """
 
 from __future__ import annotations
@@ -35,12 +37,16 @@ from gridmix.streaming.common import (
 
 SNAPSHOT_KEY = "gridmix.snapshot_id"
 PUBLISHED_AT_KEY = "gridmix.published_at_micros"
+MANIFEST_KEY = "gridmix.manifest"
 
 
-def published_snapshot(spark: SparkSession, table: str) -> tuple[int, int] | None:
-    """(published_at micros, snapshot id) of the published download, if any."""
+def published_snapshot(spark: SparkSession, table: str, manifest: str | None = None) -> tuple[int, int] | None:
+    """(published_at micros, snapshot id) of the published download, if any.
+
+    With ``manifest``, only a download that came from there counts.
+    """
     props = published_properties(spark, table)
-    if SNAPSHOT_KEY not in props:
+    if SNAPSHOT_KEY not in props or (manifest is not None and props.get(MANIFEST_KEY) != manifest):
         return None
     return int(props[PUBLISHED_AT_KEY]), int(props[SNAPSHOT_KEY])
 
@@ -87,17 +93,20 @@ def refresh_latest(
     the previously published table in place.
     """
     table = config.table
+    manifest = f"{manifest_folder.rstrip('/')}/{manifest_glob or ''}"
 
     def publish_newest(session: SparkSession) -> None:
         reader = session.read.schema(MANIFEST_SCHEMA)
         if manifest_glob:
             reader = reader.option("pathGlobFilter", manifest_glob)
         newest = newest_complete(reader.parquet(manifest_folder))
-        if newest is None or newest[:2] == published_snapshot(session, table):
+        known = published_snapshot(session, table, manifest)
+        if newest is None or (known is not None and newest[:2] <= known):
             return
         micros, sid, fmt = newest
         long = download_to_long(session, tables_dir, sid, fmt, config)
-        publish_long(long, config, {SNAPSHOT_KEY: str(sid), PUBLISHED_AT_KEY: str(micros)})
+        publish_long(long, config, {
+            SNAPSHOT_KEY: str(sid), PUBLISHED_AT_KEY: str(micros), MANIFEST_KEY: manifest})
 
     records = file_stream(spark, manifest_folder, MANIFEST_SCHEMA, manifest_glob)
     handled = records.writeStream.foreachBatch(lambda batch, _: publish_newest(batch.sparkSession))

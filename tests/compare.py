@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, Row
 TABLES = ("snapshots", "export_lines", "readings", "mix_store")
 
 
+def tables_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def norm(value):
     if isinstance(value, Row):
         return tuple(norm(v) for v in value)

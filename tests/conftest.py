@@ -8,9 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from compare import tables_dir
 
 
 @pytest.fixture(scope="session")

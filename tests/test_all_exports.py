@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import reference_csv as ref
-from compare import norm
-from conftest import tables_dir
+from compare import norm, tables_dir
 from gridmix.config import CSV_MEASURES, SECTORS
 from gridmix.plans import all_exports
 from gridmix.session import new_work_path

@@ -132,3 +132,22 @@ def test_facet_takes_a_one_shot_iterator(spark):
     df = spark.createDataFrame([("A",), (None,)], "region string")
     assert filter_facet(df, "region", iter([None])).count() == 0
     assert filter_facet(df, "region", iter(["A"])).count() == 1
+
+
+def test_another_session_sees_what_was_published_since(spark):
+    table = "publish_sessions.production_mix"
+    other = spark.newSession()
+    for i in range(5):
+        df = spark.range(i, i + 1).selectExpr("timestamp_seconds(id) AS date_heure", "'R' AS region", "'eolien_mw' AS filiere", "double(id) AS consommation")
+        publish(df, table)
+        assert [r.consommation for r in read_store(other, table).collect()] == [float(i)]
+    assert len([t for t in spark.catalog.listTables("publish_sessions") if "__v" in t.name]) == 2
+
+
+def test_measures_are_written_so_that_they_read_back(spark):
+    values = [0.00012345678901234567, 1.25e-19, -1.5, -3.0, 1e20, 1.2345e18, 12345678.9, 100.0, 0.0, 5e-324, -1.7e308]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(readings_jobs.format_measure(F.col("v")))
+    texts = [r[0] for r in df.collect()]
+    assert [float(t) for t in texts] == values
+    assert texts[:8] == ["0.00012345678901234567", "0.000000000000000000125", "-1.5", "-3", "1" + "0" * 20, "1234500000000000000", "12345678.9", "100"]
+    assert not any("E" in t for t in texts)

@@ -3,6 +3,7 @@ checkpoint and the final result equals the batch result."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -163,6 +164,15 @@ def test_refresh_follows_newest_complete_and_never_rolls_back(spark, small):
     refresh_latest(spark, folder, small, ck, config=config)
     assert published_snapshot(spark, table)[1] == newest
 
+    # Records of published downloads leave the manifest: what is left of it is older.
+    archived = scratch()
+    manifest_file(spark, archived, "m1", [record(spark, small, ordered[-1])])
+    refresh_latest(spark, archived, small, scratch(), config=config)
+    os.replace(f"{archived}/m1.parquet", f"{scratch()}/m1.parquet")
+    manifest_file(spark, archived, "m4", [record(spark, small, ordered[0])])
+    refresh_latest(spark, archived, small, scratch(), config=config)
+    assert published_snapshot(spark, table)[1] == newest
+
     # Another job replaced the table: the next run restores the newest download.
     publish(spark.read.parquet(f"{small}/mix_store.parquet"), table)
     restored = refresh_latest(spark, folder, small, ck, config=config)
