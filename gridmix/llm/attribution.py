@@ -21,19 +21,43 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmix.llm.tables import read_table
+from gridmix.llm.tokens import WHITE_SPACE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RANKS = "byte_bpe_50k.tiktoken"
 # How that vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer white space is taken out of a text before that, as the pattern gives up on it.
+LONGEST_SPACE = 100_000
 RULES = ("start", "majority")
 COUNTS = "doc_id bigint, section int, first_char bigint, n_chars bigint, n_tokens bigint, n_crossing bigint"
 
 
-def token_ends(encoding: tiktoken.Encoding, lengths: np.ndarray, text: str) -> np.ndarray:
-    """Where each token of ``text`` ends, in UTF-8 bytes."""
-    return np.cumsum(lengths[np.array(encoding.encode_ordinary(text), np.int64)])
+def parts_of(text: str) -> Iterator[tuple[str, bool]]:
+    """``text`` in parts with the same tokens, and whether one is long white space.
+
+    White space is split before its last letter unless the text ends there, so
+    all of it up to that letter is merged on its own in either way.
+    """
+    at = 0
+    if len(text) > LONGEST_SPACE:
+        for found in WHITE_SPACE.finditer(text):
+            if found.end() - found.start() > LONGEST_SPACE:
+                end = found.end() - (found.end() < len(text))
+                yield text[at:found.start()], False
+                yield text[found.start():end], True
+                at = end
+    yield text[at:], False
+
+
+def token_ends(encoding: tiktoken.Encoding, merging: tiktoken.Encoding, lengths: np.ndarray, text: str) -> np.ndarray:
+    """Where each token of ``text`` ends, in UTF-8 bytes.
+
+    ``merging`` has the same tokens as ``encoding`` but splits no text.
+    """
+    ids = [np.array((merging if space else encoding).encode_ordinary(part), np.int64) for part, space in parts_of(text)]
+    return np.cumsum(lengths[np.concatenate(ids)])
 
 
 def attribute(ends: np.ndarray, starts: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +95,7 @@ def section_tokens(docs: DataFrame, folder: str | None = None, rule: str = "star
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        merging = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         lengths[list(ranks.values())] = [len(t) for t in ranks]
         for batch in batches:
@@ -85,7 +110,7 @@ def section_tokens(docs: DataFrame, folder: str | None = None, rule: str = "star
                 first = chars[starts]
                 tokens = crossing = np.zeros(len(starts), np.int64)
                 if text:
-                    section, crosses = attribute(token_ends(encoding, lengths, text), starts, rule)
+                    section, crosses = attribute(token_ends(encoding, merging, lengths, text), starts, rule)
                     tokens = np.bincount(section, minlength=len(starts))
                     crossing = np.bincount(section[crosses], minlength=len(starts))
                 parts.append([np.full(len(starts), doc_id), np.arange(len(starts)), first,

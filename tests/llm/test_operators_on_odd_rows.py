@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -10,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 
 from gridmix.llm import (
     attribution, language, lexicon, near_copies, neighbours, packing, pseudonyms, quality, repeats, sharding,
@@ -93,6 +96,26 @@ def test_line_tokens_add_up(docs, none):
     assert attribution.section_tokens(none).count() == 0
 
 
+@pytest.mark.parametrize("longest", [attribution.LONGEST_SPACE, 2])
+def test_line_tokens_equal_a_plain_encoding(spark, docs, monkeypatch, longest):
+    monkeypatch.setattr(attribution, "LONGEST_SPACE", longest)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], attribution.RANKS), "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("plain", pat_str=attribution.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    spaces = ["a   b\n\n\n  c \t\t d    ", "    ", "\n\n\n\n", "x\u3000\u3000\u3000y \x1c\x1c\x1c z"]
+    more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(spaces)], "doc_id bigint, text string")
+    texts = dict(enumerate(made_up_texts())) | {100 + i: t for i, t in enumerate(spaces)}
+    wanted = Counter()
+    for doc_id, text in texts.items():
+        at, coded = 0, (text or "").encode()
+        wanted[doc_id, 0] = 0
+        for token in encoding.encode_ordinary(text or ""):
+            wanted[doc_id, coded[:at].count(b"\n")] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+    found = attribution.section_tokens(docs.select("doc_id", "text").union(more)).collect()
+    assert {(r.doc_id, r.section): r.n_tokens for r in found if r.n_tokens or not r.section} == dict(wanted)
+
+
 def test_a_crossing_token_goes_to_one_section():
     ends, starts = np.array([2, 7, 9]), np.array([0, 3, 8])
     assert attribution.attribute(ends, starts, "start")[0].tolist() == [0, 0, 1]
@@ -117,6 +140,27 @@ def test_near_copies_equal_brute_force(docs, none):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [0, 20, near_copies.CROWDED])
+def test_texts_of_one_template_lose_no_link(spark, crowded):
+    # Made-up texts that share 7 of 10 shingles, some with a close variant.
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(140)]
+    texts = []
+    for i in range(120):
+        own = [f"{i}x{j}" for j in range(50)]
+        texts.append(own + template)
+        if i % 6 == 0:
+            changed = [*own, *template]
+            changed[rng.randrange(150)] = "changed"
+            texts.append(changed)
+    rng.shuffle(texts)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    wanted = {i: min(j for j, y in enumerate(sets) if len(x & y) >= 0.8 * len(x | y)) for i, x in enumerate(sets)}
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(df, crowded=crowded).collect()} == wanted
+    assert len(set(wanted.values())) == 120
+
+
 @pytest.mark.parametrize("together", [0, repeats.TOGETHER])
 def test_repeated_strings_equal_brute_force(docs, together):
     coded = [(t or "").encode() for t in made_up_texts()]
@@ -242,6 +286,26 @@ def test_dates_of_all_layouts_are_replaced(spark):
     assert pseudonyms_of(spark, others) == others
 
 
+def test_one_phone_number_has_one_pseudonym(spark):
+    # Made-up phone numbers.
+    found = pseudonyms_of(spark, ["+1 (269) 555-3296", "+12695553296", "(269) 555-3296", "1-269-555-3296", "+33 6 12 34 56 78", "+33612345678", "06 12 34 56 78"])
+    digits = [re.sub(r"\D", "", x) for x in found]
+    assert digits[0] == digits[1] == digits[3] == f"1{digits[2]}" and digits[4] == digits[5] == f"33{digits[6][1:]}"
+    assert found[0].startswith("+1 (") and digits[2] != "2695553296" and digits[6][0] == "0"
+
+
+def test_years_are_no_cards(spark):
+    years = ["2023 2024 2025 2026", *(" ".join(str(y + i) for i in range(4)) for y in range(1980, 2025))]
+    assert pseudonyms_of(spark, years) == years
+
+
+def test_no_plan_shows_the_key(spark, docs):
+    plan = pseudonyms.pseudonymise(docs, "a-made-up-key")._jdf.queryExecution()
+    assert "a-made-up-key" not in plan.toString() + plan.debug().codegenToSeq().toString()
+    first, second = (pseudonyms.secret_key(s) for s in (spark, spark.newSession()))
+    assert first == pseudonyms.secret_key(spark) and len(first) > 30 and first != second
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
