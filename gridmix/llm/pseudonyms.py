@@ -10,14 +10,18 @@ get keyed digests of their kind. Only what passes its format's check counts.
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.llm.tables import read_table
 
-KEY_SETTING = "spark.gridmix.pseudonymKey"
+# Spark keeps settings named a secret out of its logs.
+KEY_SETTING = "spark.gridmix.pseudonymSecret"
 ROUNDS = 8
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
+EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
 # Year first, or day (or month) first; a time may follow.
 DATE = (
@@ -39,6 +43,12 @@ PHONE = (
 NUMBERS = rf"(?<![\w.])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+(?!\w)(?:[ -](?!{DATE}|{NATIONAL})\d{{1,19}}+(?!\w))*+"
 # How cards are written; a trailing separator belongs to what follows.
 CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8})[ -]?$"
+# Digits that the numbers of known card issuers begin with; lists of years do not.
+ISSUER = r"^(?:4|5[0-8]|6\d|3\d|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720))"
+# International codes: those of one and of two digits, all others have three.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Groups of digits that are put together at once, since each step copies what is done.
+GROUPS_TOGETHER = 64
 SECRET = r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)"
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS, SECRET))
 
@@ -129,7 +139,7 @@ def cards(value: Column, key: Column) -> Column:
         n = F.size(groups)
 
         def is_card(text: Column) -> Column:
-            valid = lambda d: F.length(d).between(13, 19) & (check_digit(without_last(d)) == F.substring(d, -1, 1))
+            valid = lambda d: F.length(d).between(13, 19) & d.rlike(ISSUER) & (check_digit(without_last(d)) == F.substring(d, -1, 1))
             return F.when(text.rlike(CARD) | (text == value), once(digits_of(text), valid)).otherwise(False)
 
         def put(state: Column, i: Column) -> Column:
@@ -140,16 +150,30 @@ def cards(value: Column, key: Column) -> Column:
                 F.coalesce(run["next"], i + 1).alias("next"),
             )))
 
-        return F.aggregate(F.sequence(F.lit(1), n), F.struct(F.lit("").alias("done"), F.lit(1).alias("next")), put)["done"]
+        def put_block(state: Column, i: Column) -> Column:
+            steps = F.sequence(i, F.least(n, i + GROUPS_TOGETHER - 1))
+            block = F.aggregate(steps, F.struct(F.lit("").alias("done"), state["next"].alias("next")), put)
+            return once(block, lambda b: F.struct(F.concat(state["done"], F.array(b["done"])).alias("done"), b["next"].alias("next")))
+
+        start = F.struct(F.array().cast("array<string>").alias("done"), F.lit(1).alias("next"))
+        return F.array_join(F.aggregate(F.sequence(F.lit(1), n, F.lit(GROUPS_TOGETHER)), start, put_block)["done"], "")
 
     return once(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
 
 
 def phone(value: Column, key: Column) -> Column:
-    """Another number in the same layout; an international code stays."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    rest = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, refilled(rest, permuted_digits(digits_of(rest), F.concat(key, F.lit("phone")))))
+    """Another number in the same layout.
+
+    An international code and the 0 or 1 that is dialled before a national
+    number stay. So a number has one pseudonym with and without them, and
+    whether or not its code is set apart.
+    """
+    def changed(digits: Column) -> Column:
+        front = F.when(value.startswith("+"), F.regexp_extract(digits, rf"^{COUNTRY}0?", 0)).otherwise(F.regexp_extract(digits, r"^(?:0|1(?=\d{10}$))", 0))
+        rest = F.substring(digits, F.length(front) + 1, F.length(digits))
+        return refilled(value, F.concat(front, permuted_digits(rest, F.concat(key, F.lit("phone")))))
+
+    return once(digits_of(value), changed)
 
 
 def address(value: Column, key: Column) -> Column:
@@ -219,19 +243,30 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced under the secret ``key``.
 
     Texts without any are returned as they are, and so are null and empty
-    ones; all other columns stay. Nothing is shuffled.
+    ones; all other columns stay, and so do repeated rows. Nothing is shuffled.
+    The key comes as a table of one row, so that no plan shows it.
     """
-    secret = F.lit(key)
+    name = f"_key_{uuid.uuid4().hex}"
+    secret = F.col(name)
     text = F.col("text")
     found = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), lambda v: pseudonym(v, secret))
     between = F.split(text, PERSONAL, -1)
     joined = once(found, lambda new: F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), ""))
-    return docs.withColumn("text", F.when(text.rlike(PERSONAL), joined).otherwise(text))
+    keyed = docs.crossJoin(F.broadcast(docs.sparkSession.createDataFrame([(key,)], f"{name} string")))
+    return keyed.withColumn("text", F.when(text.rlike(PERSONAL), joined).otherwise(text)).drop(name)
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The key in the session's settings; without one, pseudonyms are only disguises."""
-    return spark.conf.get(KEY_SETTING, "no secret set")
+    """The key in the session's settings.
+
+    Where none is set, the session gets a random one. Its pseudonyms are linked
+    with each other, but not with those of another session.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
