@@ -11,7 +11,9 @@ sketches allow are confirmed on the full shingle sets.
 A band's classes are first compared with its smallest member only, which joins
 most of them. Then those that are not yet in the band's main group are compared
 with all that they are not joined to. So no link is lost, and a large group of
-copies never gives all its pairs.
+copies never gives all its pairs. Where many classes of a band stay apart, as with
+texts made from one template, only those are compared that have a rare shingle in
+common: texts that are alike enough share one of their rarest fifth.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.components import components
-from gridmix.llm.tables import distinct_documents, read_table, with_former_ids, written
+from gridmix.llm.tables import (
+    distinct_documents, frequent_keys, join_frequent_apart, read_table, with_former_ids, written,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,6 +44,8 @@ BANDS, BAND_ROWS = 24, 4
 SKETCH_BITS, SAMPLES = 1024, 512
 # Standard errors by which a sampled difference may exceed the limit.
 TOLERANCE = 5
+# Classes outside a band's main group beyond which rare shingles tell which of them to compare.
+CROWDED = 1000
 HASHED_TOGETHER = 4096
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 UPPER_TO_LOWER = bytes(c + 32 if 65 <= c < 91 else c for c in range(256))
@@ -155,7 +161,78 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``buckets`` (band, key, doc_id) with company, and the smallest id in each."""
+    keys = ["band", "key"]
+    counted = buckets.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = written(counted, "shared_buckets")
+    return written(join_frequent_apart(buckets, shared.drop("n"), keys, frequent_keys(shared, keys)), "buckets")
+
+
+def star_links(alike: DataFrame, sketches: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Links between each bucket's smallest member and the others."""
+    pairs = written(alike.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "stars")
+    fields = F.struct("n_shingles", "level", "sketch", "coarser")
+    left = pairs.join(sketches.select(F.col("doc_id").alias("a"), fields.alias("one")), "a")
+    centres = frequent_keys(pairs.groupBy("b").agg(F.count("*").alias("n")), ["b"])
+    both = join_frequent_apart(left, sketches.select(F.col("doc_id").alias("b"), fields.alias("other")), ["b"], centres)
+    return written(confirmed(both.where(may_be_linked("one", "other")).select("a", "b"), docs, size), "links")
+
+
+def unsettled_buckets(alike: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets whose classes are in several groups, with each one's group and the main one."""
+    keys = ["band", "key"]
+    labelled = written(alike.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        *keys, "doc_id", F.coalesce("component", "doc_id").alias("label")
+    ), "labelled_buckets")
+    # Labels are counted before they are moved.
+    labels = labelled.groupBy(*keys, "label").agg(F.count("*").alias("n"))
+    mains = labels.groupBy(*keys).agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("labels"))
+    mains = written(mains.where("labels > 1"), "main_groups")
+    return written(join_frequent_apart(labelled, mains.select(*keys, "main"), keys, frequent_keys(mains, keys)), "unsettled_buckets")
+
+
+def pair_links(unsettled: DataFrame, firsts: DataFrame, docs: DataFrame, size: int, banded: bool) -> DataFrame:
+    """Links of the classes outside a bucket's main group with all they are not joined to."""
+    detail = unsettled.join(firsts, "doc_id")
+    fields = F.struct("doc_id", "label", "n_shingles", "level", "sketch", "coarser", "bands", (F.col("label") == F.col("main")).alias("in_main"))
+    rest = detail.where("label <> main").select("band", "key", fields.alias("one"))
+    everyone = detail.select("band", "key", fields.alias("other"))
+    once = F.col("other.in_main") | (F.col("one.doc_id") < F.col("other.doc_id"))
+    if banded:  # A pair that shares several bands is compared in the first of them.
+        once &= F.array_position(F.zip_with("one.bands", "other.bands", lambda x, y: x == y), True) - 1 == F.col("band")
+    apart = F.col("one.label") != F.col("other.label")
+    pairs = rest.join(everyone, ["band", "key"]).where(apart & once & may_be_linked("one", "other"))
+    pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
+    return confirmed(pairs if banded else pairs.distinct(), docs, size)
+
+
+def rare_shingle_buckets(crowd: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The classes of ``crowd`` (doc_id, n_shingles) by the rarest of their shingles.
+
+    Sets of similarity 0.8 have four fifths of either in common. In one order of
+    all shingles, rarest first, they therefore share one of the first fifth and
+    one more. Shingles that occur once take up places but need no bucket.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                found = shingles(words_of(text.as_py()), size).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], ["doc_id", "key"])
+
+    texts = docs.select("doc_id", "text").join(crowd.select("doc_id"), "doc_id")
+    found = written(texts.mapInArrow(split, "doc_id bigint, key bigint"), "crowd_shingles")
+    counts = written(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shingle_counts")
+    shared = join_frequent_apart(found, counts, ["key"], frequent_keys(counts, ["key"])).join(crowd, "doc_id")
+    mine = Window.partitionBy("doc_id")
+    alone = F.col("n_shingles") - F.count("*").over(mine)
+    place = alone + F.row_number().over(mine.orderBy("n", "key"))
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100) + 1
+    return shared.withColumn("_rare", place <= first).where("_rare").select(F.lit(-1).alias("band"), "key", "doc_id")
+
+
+def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS, crowded: int = CROWDED) -> DataFrame:
     """Near-duplicate group of each document of ``docs`` (doc_id, text).
 
     Documents are linked if their sets of ``size``-word shingles have a
@@ -167,42 +244,29 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """
     docs, ids = distinct_documents(docs)
     signed = written(signatures(docs, size), "signatures")
-    classes = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("class_id"))
-    members = written(signed.join(classes, "text_key", "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
-    firsts = signed.join(members.where("doc_id = class_id").select("doc_id"), "doc_id").where("bands IS NOT NULL")
+    worded = signed.where("text_key IS NOT NULL")
+    classes = written(worded.groupBy("text_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")), "text_classes")
+    classed = join_frequent_apart(worded.select("text_key", "doc_id", "n_shingles"), classes.drop("n"), ["text_key"], frequent_keys(classes, ["text_key"]))
+    members = classed.select("doc_id", "n_shingles", "class_id").union(
+        signed.where("text_key IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("class_id")))
+    firsts = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id")
     firsts = written(firsts.select("doc_id", "n_shingles", "bands", "level", "sketch", "coarser"), "class_signatures")
-
-    buckets = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = buckets.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    alike = written(buckets.join(shared.drop("n"), ["band", "key"]), "buckets")
     sketches = firsts.drop("bands")
 
-    def allowed(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(sketches.select(F.col("doc_id").alias("a"), F.struct("n_shingles", "level", "sketch", "coarser").alias("one")), "a")
-        both = left.join(sketches.select(F.col("doc_id").alias("b"), F.struct("n_shingles", "level", "sketch", "coarser").alias("other")), "b")
-        return both.where(may_be_linked("one", "other")).select("a", "b")
-
-    stars = alike.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = written(confirmed(allowed(stars), docs, size), "links")
+    alike = shared_buckets(firsts.select("doc_id", F.posexplode("bands").alias("band", "key")))
+    groups = components(star_links(alike, sketches, docs, size))
+    unsettled = unsettled_buckets(alike, groups)
+    apart = unsettled.where("label <> main").groupBy("band", "key").agg(F.count("*").alias("n"))
+    crowds = written(apart.where(F.col("n") > crowded).select("band", "key"), "crowded_buckets")
+    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    links = links.union(pair_links(unsettled.join(crowds, ["band", "key"], "left_anti"), firsts, docs, size, True))
+    if not crowds.isEmpty():
+        crowd = unsettled.join(crowds, ["band", "key"]).select("doc_id").distinct().join(firsts.select("doc_id", "n_shingles"), "doc_id")
+        rare = shared_buckets(written(rare_shingle_buckets(written(crowd, "crowd"), docs, size), "rare_shingles"))
+        links = written(links.union(star_links(rare, sketches, docs, size)), "links")
+        links = links.union(pair_links(unsettled_buckets(rare, components(links)), firsts, docs, size, False))
     groups = components(links)
 
-    labelled = alike.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("label")
-    )
-    mains = labelled.groupBy("band", "key").agg(F.mode("label").alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed_buckets = written(labelled.join(mains.where("low < high").drop("low", "high"), ["band", "key"]), "mixed_buckets")
-    detail = mixed_buckets.join(firsts, "doc_id")
-    fields = F.struct("doc_id", "label", "n_shingles", "level", "sketch", "coarser", "bands", (F.col("label") == F.col("main")).alias("in_main"))
-    rest = detail.where("label <> main").select("band", "key", fields.alias("one"))
-    everyone = detail.select("band", "key", fields.alias("other"))
-    # A pair that shares several bands is compared in the first of them.
-    first_shared = F.array_position(F.zip_with("one.bands", "other.bands", lambda x, y: x == y), True) - 1 == F.col("band")
-    once = F.col("other.in_main") | (F.col("one.doc_id") < F.col("other.doc_id"))
-    apart = F.col("one.label") != F.col("other.label")
-    left_over = rest.join(everyone, ["band", "key"]).where(apart & once & first_shared & may_be_linked("one", "other"))
-    more = confirmed(left_over.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")), docs, size)
-    groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-
     grouped = members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id")
     found = grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))

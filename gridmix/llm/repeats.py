@@ -24,7 +24,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmix.llm.tables import distinct_documents, read_table, with_former_ids, written
+from gridmix.llm.tables import (
+    distinct_documents, frequent_keys, join_frequent_apart, read_table, with_former_ids, written,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -74,7 +76,12 @@ def stretches(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def find_stretches(docs: DataFrame, size: int) -> DataFrame:
-    """Every stretch of every whole text, with a hash of its bytes."""
+    """Every different stretch of every whole text, with a hash of its bytes.
+
+    Stretches that a text holds more than once repeat for certain. They come once
+    as the others do, and neighbouring ones together in a row without an anchor.
+    So a text that repeats itself does not fill the table.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,10 +90,18 @@ def find_stretches(docs: DataFrame, size: int) -> DataFrame:
                 text = (value.as_py() or "").encode()
                 anchors, first, n = stretches(np.frombuffer(text, np.uint8), size)
                 ends = (first + n + size - 1).tolist()
-                digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), ends)]
-                parts.append((anchors, np.array(digests, np.uint64).view(np.int64), np.full(len(first), doc_id, np.int64), first, n.astype(np.int32)))
+                codes = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), ends)), np.uint64, len(first))
+                _, once, where, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+                at, length = runs(counts[where] > 1)
+                until = at + length - 1
+                no_anchor = np.arange(len(once) + len(at)) >= len(once)
+                parts.append((
+                    no_anchor, np.append(anchors[once], at), np.append(codes[once].view(np.int64), at), np.full(len(no_anchor), doc_id, np.int64),
+                    np.append(first[once], first[at]), np.append(n[once], first[until] + n[until] - first[at]).astype(np.int32),
+                ))
             if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["anchor", "digest", "doc_id", "first", "strings"])
+                no_anchor, anchors, *others = map(np.concatenate, zip(*parts))
+                yield pa.RecordBatch.from_arrays([pa.array(anchors, mask=no_anchor), *map(pa.array, others)], ["anchor", "digest", "doc_id", "first", "strings"])
 
     return docs.select("doc_id", "text").mapInArrow(find, STRETCHES)
 
@@ -250,9 +265,13 @@ def repeated_spans(docs: DataFrame, size: int = MIN_BYTES, together: int = TOGET
     the ``strings`` - 1 bytes after it. Runs of a document may touch. Ids must
     be unique.
     """
-    found = written(find_stretches(docs, size), "stretches")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("n > 1")
-    repeated = written(found.join(anchors.select("anchor", (F.col("low") < F.col("high")).alias("mixed")), "anchor"), "repeated_stretches")
+    stretched = written(find_stretches(docs, size), "stretches")
+    within = stretched.where("anchor IS NULL").select("doc_id", "first", "strings")
+    found = stretched.where("anchor IS NOT NULL")
+    counted = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    anchors = written(counted.where("n > 1"), "anchors")
+    shared = anchors.select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
+    repeated = written(join_frequent_apart(found, shared, ["anchor"], frequent_keys(anchors, ["anchor"])), "repeated_stretches")
     whole = repeated.where("NOT mixed").select("doc_id", "first", "strings")
 
     mixed = repeated.where("mixed")
@@ -262,11 +281,12 @@ def repeated_spans(docs: DataFrame, size: int = MIN_BYTES, together: int = TOGET
     parts = sorted_search(cut_stretches(docs, distinct.join(crowded, "anchor", "left_anti"), size), size)
     if not crowded.isEmpty():
         parts = parts.union(counted_search(cut_stretches(docs, distinct.join(crowded, "anchor"), size), size))
-    # Stretches that occur more than once repeat as a whole.
-    several = distinct.where("n > 1").select("anchor", "digest", F.lit(0).alias("at"), F.col("strings").alias("n"))
-    once = parts.join(several.select("anchor", "digest"), ["anchor", "digest"], "left_anti")
-    placed = mixed.select("anchor", "digest", "doc_id", "first").join(once.union(several), ["anchor", "digest"])
-    return whole.union(placed.select("doc_id", F.col("first") + F.col("at"), "n"))
+    # Stretches of several texts repeat as a whole; of the others, the one place is known.
+    keys = ["anchor", "digest"]
+    several = distinct.where("n > 1")
+    wholly = join_frequent_apart(mixed, several.select(*keys), keys, frequent_keys(several, keys)).select("doc_id", "first", "strings")
+    partly = parts.join(distinct.where("n = 1").select(*keys, "doc_id", "first"), keys).select("doc_id", F.col("first") + F.col("at"), "n")
+    return within.union(whole).union(wholly).union(partly)
 
 
 def without_spans(text: bytes, first: np.ndarray, strings: np.ndarray, size: int) -> tuple[bytes, int, int]:

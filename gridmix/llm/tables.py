@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmix.session import new_work_path, read_table
 
-__all__ = ["distinct_documents", "read_table", "with_former_ids", "written"]
+__all__ = ["distinct_documents", "frequent_keys", "join_frequent_apart", "read_table", "with_former_ids", "written"]
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +22,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def frequent_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys in ``counts`` (keys and ``n``) that would make a task of a shuffle large.
+
+    These are the keys with more than half of an average task's rows, so there
+    are at most two for each shuffle partition.
+    """
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return written(counts.where(F.col("n") > total // (2 * parts)).select(*keys), "frequent_keys")
+
+
+def join_frequent_apart(rows: DataFrame, other: DataFrame, keys: list[str], frequent: DataFrame) -> DataFrame:
+    """``rows`` joined with ``other``, which has few rows for each key.
+
+    Rows with a ``frequent`` key stay where they are and get the other side's
+    rows sent; only the rest is shuffled. So no key's rows meet in one task.
+    """
+    sent = other.join(F.broadcast(frequent), keys, "left_semi")  # bounded by frequent_keys
+    in_place = rows.join(F.broadcast(sent), keys)
+    return in_place.unionByName(rows.join(F.broadcast(frequent), keys, "left_anti").join(other, keys))
+
+
 def distinct_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``docs`` with one row for each text of each ``doc_id``, under unique ids.
 
