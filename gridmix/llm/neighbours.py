@@ -4,10 +4,10 @@ Every vector is projected onto a few random directions. Divided by the true
 distance, the projected distance of two vectors follows a chi-square law, so
 it tells how likely an unseen vector is still among the nearest. Splits of a
 kd-tree on a bounded sample cut the projected space into cells of similar
-size, and each cell is cut further into leaves. A query visits the leaves of
-its own cell from the nearest on and measures true distances; it stops when
-the test says that closer vectors are unlikely behind the next leaf. The same
-test then tells which other cells it must visit.
+size, and each cell is cut further into leaves. In its own cell a query takes one
+projected neighbour after the other, the nearest first, and measures true
+distances; it stops when the test says that closer vectors are unlikely from the
+next neighbour on. The same test then tells which other cells it must visit.
 """
 
 from __future__ import annotations
@@ -22,17 +22,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmix.llm.tables import read_table, written
+from gridmix.session import join_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEAREST = 5
-DIRECTIONS = 8  # even, for the closed form of the chi-square law
+DIRECTIONS = 16  # even, for the closed form of the chi-square law
 # Chance with which a vector closer than the nearest so far lies within the searched distance.
-CERTAINTY = 0.95
+CERTAINTY = 0.97
 # Rows that the cells' splits are taken from; every row is indexed.
 SAMPLE_ROWS = 20_000
 CELL_ROWS, LEAF_ROWS = 25_000, 64
-# Queries that are searched with one copy of a cell.
+# Projected neighbours that are measured before the radius is looked at again.
+MEASURED_TOGETHER = 128
+# Queries that are searched with one copy of a cell; only cells with more are copied.
 QUERY_BLOCK = 20_000
 PLACED = "vec_id bigint, vector array<double>, cell int, point array<double>"
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -87,6 +90,28 @@ def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(axis=1) / np.sqrt((query * query).sum() * (vectors * vectors).sum(axis=1))
 
 
+def projected_neighbours(point: np.ndarray, points: np.ndarray, parts: list[np.ndarray], limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``points`` and their squared distances from ``point``, the nearest first.
+
+    Leaves wait in the order of their boxes. A row is given out as soon as no
+    waiting leaf can hold a nearer one; each time twice as many leaves are opened.
+    """
+    away = box_distances(point, limits)
+    waiting = np.argsort(away)
+    rows, distances = np.zeros(0, np.int64), np.zeros(0)
+    at, opened = 0, 4
+    while at < len(waiting):
+        new = np.concatenate([parts[leaf] for leaf in waiting[at:at + opened]])
+        at, opened = at + opened, 2 * opened
+        rows = np.concatenate([rows, new])
+        distances = np.concatenate([distances, ((points[new] - point) ** 2).sum(axis=1)])
+        order = np.argsort(distances)
+        rows, distances = rows[order], distances[order]
+        ready = np.searchsorted(distances, away[waiting[at]], "right") if at < len(waiting) else len(rows)
+        yield rows[:ready], distances[:ready]
+        rows, distances = rows[ready:], distances[ready:]
+
+
 def search(cell: pd.DataFrame, queries: pd.DataFrame, k: int, limit: float) -> pd.DataFrame:
     """The nearest ``k`` vectors of a cell for each query, as far as the test asks.
 
@@ -101,28 +126,31 @@ def search(cell: pd.DataFrame, queries: pd.DataFrame, k: int, limit: float) -> p
         limits = boxes(points, parts)
         for query_id, vector, radius in zip(queries["query_id"], queries["vector"], queries["radius"]):
             vector = np.asarray(vector, np.float64)
-            away = box_distances((unit(vector[None]) @ aim)[0], limits)
             best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-            for leaf in np.argsort(away):
-                if away[leaf] > limit * radius:
+            for near, away in projected_neighbours((unit(vector[None]) @ aim)[0], points, parts, limits):
+                at = 0
+                while at < len(near) and away[at] <= limit * radius:
+                    end = min(at + MEASURED_TOGETHER, int(np.searchsorted(away, limit * radius, "right")))
+                    part = near[at:end][ids[near[at:end]] != query_id]
+                    at = end
+                    best_ids = np.concatenate([best_ids, ids[part]])
+                    best = np.concatenate([best, cosines(vector, vectors[part])])
+                    order = np.lexsort((best_ids, -best))[:k]
+                    best_ids, best = best_ids[order], best[order]
+                    if len(best) == k:
+                        radius = min(radius, max(2 - 2 * best[-1], 1e-12))
+                if at < len(near):
                     break
-                part = parts[leaf][ids[parts[leaf]] != query_id]
-                best_ids = np.concatenate([best_ids, ids[part]])
-                best = np.concatenate([best, cosines(vector, vectors[part])])
-                order = np.lexsort((best_ids, -best))[:k]
-                best_ids, best = best_ids[order], best[order]
-                if len(best) == k:
-                    radius = min(radius, max(2 - 2 * best[-1], 1e-12))
             rows += zip([query_id] * len(best), best_ids.tolist(), best.tolist())
     return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) of the rows whose vector has a direction."""
+    """(vec_id, vector) of each id whose vector has a direction."""
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     there = F.col("embedding").isNotNull() & finite & F.exists(values, lambda x: x != 0)
-    return vectors.where(there).select("vec_id", values.alias("vector"))
+    return vectors.where(there).groupBy("vec_id").agg(F.min(values).alias("vector"))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame:
@@ -130,7 +158,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
 
     Both have vec_id and embedding; a query's own row is no neighbour of it.
     Rows whose embedding is null, zero or not finite take no part. Equal
-    cosines go to the smaller vec_id. With fewer than ``k`` candidates all are
+    cosines go to the smaller vec_id. Of rows that repeat a vec_id, the one with
+    the smallest vector counts. With fewer than ``k`` candidates all are
     returned; an empty table gives no rows. Other columns are ignored.
     """
     spark = vectors.sparkSession
@@ -163,12 +192,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
     numbers = found_corners["cell"].to_numpy()
 
     asked = written(usable(queries).mapInPandas(cells, PLACED).withColumnRenamed("vec_id", "query_id"), "queries")
-    blocks = 1 + asked.count() // QUERY_BLOCK
-    copies = placed.select("vec_id", "vector", "cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def searched(visits: DataFrame) -> DataFrame:
-        visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-        pairs = copies.groupBy("cell", "block").cogroup(visits.groupBy("cell", "block"))
+        # A row for each cell that is visited.
+        blocks = visits.groupBy("cell").agg((1 + F.floor(F.count("*") / QUERY_BLOCK)).cast("int").alias("blocks"))
+        copies = join_small(placed, blocks, "cell").select(
+            "vec_id", "vector", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        dealt = join_small(visits, blocks, "cell").withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int"))
+        pairs = copies.groupBy("cell", "block").cogroup(dealt.groupBy("cell", "block"))
         return pairs.applyInPandas(lambda cell, some: search(cell, some, k, limit), FOUND)
 
     home = written(searched(asked.withColumn("radius", F.lit(4.0))), "home_neighbours")
@@ -183,7 +214,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
             yield pd.DataFrame(rows, columns=["query_id", "vector", "cell", "radius"])
 
     further = asked.join(known, "query_id", "left").fillna({"radius": 4.0})
-    visits = further.mapInPandas(others, "query_id bigint, vector array<double>, cell int, radius double")
+    visits = written(further.mapInPandas(others, "query_id bigint, vector array<double>, cell int, radius double"), "visits")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = home.union(searched(visits)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
