@@ -9,8 +9,9 @@ before it alone. Every sequence that occurs is resolved once into a table of
 costs, and a text's code length in each language is a sum of lookups; what
 never occurred is looked up by its escapes. The shortest wins.
 
-Every labelled text and all 256 byte values count, so that the letters of a
-small language stay apart beside a large one of another script. Only the
+All 256 byte values count, so that the letters of a small language stay apart
+beside a large one of another script. Of a language with very many labelled texts
+a part is learned from, so that the model does not grow with the corpus. Only the
 distinct sequences of ``ORDER`` + 1 bytes and their counts reach the driver.
 """
 
@@ -26,11 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.llm.tables import read_table
+from gridmix.session import join_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 3
 UNKNOWN = "und"
+# Different labelled texts of a language that are learned from, about.
+TEXTS_PER_LANGUAGE = 20_000
+# A score compares what this many bytes cost in each language.
+SCORED_BYTES = 8
 # Bytes that are scored together, to bound a task's memory.
 SCORED_TOGETHER = 2_000_000
 PREDICTIONS = "doc_id bigint, lang_pred string, score double"
@@ -113,12 +119,25 @@ def code_length(found: np.ndarray, levels: list[Level]) -> np.ndarray:
     return total + 8 * len(found)
 
 
-def train(labelled: DataFrame) -> tuple[list[str], list[Level]]:
+def bounded(labelled: DataFrame, texts: int) -> DataFrame:
+    """About ``texts`` different texts of each language, all of smaller ones.
+
+    The hash of a text decides, so copies stay together and every run takes the
+    same.
+    """
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
+    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("texts")
+    return join_small(labelled, sizes, "lang").where((F.col("texts") <= texts) | (share < texts * 1_000_000)).drop("texts")
+
+
+def train(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], list[Level]]:
     """Languages in order, and the costs by sequence and language.
 
-    Rows of ``labelled`` (text, lang) with a null in either are left out.
+    Rows of ``labelled`` (text, lang) with a null in either are left out. Of a
+    language with more than ``texts`` different texts, about so many count.
     """
-    found = gram_counts(labelled.where("text IS NOT NULL AND lang IS NOT NULL")).toArrow()
+    there = labelled.select("lang", "text").where("text IS NOT NULL AND lang IS NOT NULL")
+    found = gram_counts(bounded(there, texts)).toArrow()
     coded = found["lang"].combine_chunks().dictionary_encode()
     langs = sorted(coded.dictionary.to_pylist())
     number = np.array([langs.index(x) for x in coded.dictionary.to_pylist()], np.int64)
@@ -131,8 +150,8 @@ def train(labelled: DataFrame) -> tuple[list[str], list[Level]]:
 def predict(docs: DataFrame, model: tuple[list[str], list[Level]]) -> DataFrame:
     """Language of every whole text of ``docs`` (doc_id, text).
 
-    ``score`` is the chance of the predicted language, each language being as
-    likely before. Texts that are null or hold no letter, and all texts where
+    ``score`` is the chance of the predicted language by what eight bytes of the
+    text cost on average, each language being as likely before. Texts that are null or hold no letter, and all texts where
     nothing was learned, give ``und`` with score 0; equal code lengths give
     the language first in order. Other columns are not looked at.
     """
@@ -155,7 +174,8 @@ def predict(docs: DataFrame, model: tuple[list[str], list[Level]]) -> DataFrame:
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                length = bits(text.encode())
+                coded = text.encode()
+                length = bits(coded) * min(1.0, SCORED_BYTES / len(coded))
                 best = int(np.argmin(length))
                 names.append(langs[best])
                 scores.append(float(1 / np.exp2(np.maximum(length[best] - length, -1000)).sum()))
