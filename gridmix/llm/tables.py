@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmix.session import new_work_path, read_table
 
-__all__ = ["distinct_documents", "frequent_keys", "join_frequent_apart", "read_table", "with_former_ids", "written"]
+__all__ = ["distinct_documents", "frequent_keys", "join_frequent_apart", "read_table", "remove_table", "temporary_tables", "with_former_ids", "written"]
+
+# Paths written inside an open ``temporary_tables`` block.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -18,10 +25,35 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_work_path(spark, name)
+    made = _TEMPORARY.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that this run has written to ``path``, a new work path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``written`` stores inside this block when the block ends.
+
+    Results that are still to be read have to be saved before, by other means.
+    """
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            remove_table(spark, path)
+
+
 def frequent_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys in ``counts`` (keys and ``n``) that would make a task of a shuffle large.
 

@@ -340,6 +340,21 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.standard_normal(6).tolist() for i in range(60)}
+    rows = [(i, v, "clash", 1) for i, v in vectors.items()] + [(7, vectors[7], "clash", 1)] * 2 + [(8, [9.0] * 6, "clash", 1)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, vector string, cell int")
+    found = neighbours.nearest(df, df.where("vec_id IN (7, 9)")).orderBy("query_id", "rank").collect()
+    vectors[8] = min(vectors[8], [9.0] * 6)
+    for at, query in enumerate((7, 9)):
+        scores = {i: neighbours.cosines(np.array(vectors[query]), np.array([v]))[0] for i, v in vectors.items() if i != query}
+        wanted = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        mine = found[5 * at:5 * at + 5]
+        assert [(r.query_id, r.rank, r.vec_id) for r in mine] == [(query, n + 1, i) for n, i in enumerate(wanted)]
+        assert [r.score for r in mine] == pytest.approx([scores[i] for i in wanted], abs=1e-15)
+
+
 def test_language_of_held_out_texts(spark, docs, none):
     languages = {"en": "the of and thing with that", "fr": "le une élève été dans très"}
     rng = random.Random(1)
@@ -348,6 +363,9 @@ def test_language_of_held_out_texts(spark, docs, none):
     model = language.train(df.where("doc_id < 40"))
     found = language.predict(df.where("doc_id >= 40").selectExpr("doc_id * 2 + int(lang = 'fr') AS doc_id", "text"), model).collect()
     assert all(r.lang_pred == ("fr" if r.doc_id % 2 else "en") for r in found)
+    assert all(0.5 < r.score <= 1 for r in found)
+    few = language.train(df.where("doc_id < 40"), texts=5)
+    assert few[0] == model[0] and len(few[1][-1][0]) < len(model[1][-1][0])
     odd = {r.doc_id: r.lang_pred for r in language.predict(docs, model).collect()}
     assert [odd[i] for i in (14, 15, 16)] == ["und"] * 3
     assert {r.lang_pred for r in language.predict(docs, language.train(none)).collect()} == {"und"}
