@@ -23,7 +23,7 @@ def work_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``, the folder a cluster names for durable
     intermediate data. Where it is unset, a folder under the warehouse (the
-    shared location managed tables live in) is set in its place.
+    shared location managed tables live in) takes its place.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -31,7 +31,6 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_gridmix_work"
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
