@@ -20,6 +20,7 @@ from gridmix.functions.times import render_local_iso
 from gridmix.operators.audits import missing_quarter_hours, region_variants
 from gridmix.operators.filters import filter_facet as facet
 from gridmix.operators.filters import filter_year as year_filter
+from gridmix.operators.region_names import repair_region_names
 from gridmix.operators.reshape import to_long
 from gridmix.operators.revisions import complete_snapshots, newest_snapshot as newest
 from gridmix.operators.revisions import latest_readings as latest
@@ -87,6 +88,12 @@ def region_first_seen(
     return first_seen(readings_of(spark, tables_dir, sid), REGION, "row_no")
 
 
+def repair_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its region's one name, so that pickers and charts
+    lose no missing or misspelt ones; ``repaired`` marks changed rows."""
+    return repair_region_names(readings(spark, tables_dir))
+
+
 def newest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest complete download, or no row."""
     return newest(read_table(spark, tables_dir, "snapshots"))
@@ -306,3 +313,21 @@ WHERE a.region IS NULL OR b.region IS NULL
    OR a.pompage_mw IS DISTINCT FROM b.pompage_mw
    OR a.bioenergies_mw IS DISTINCT FROM b.bioenergies_mw
 """
+
+REPAIRED_READINGS_SQL = """
+WITH names AS (
+  SELECT code_zone, region AS name FROM (
+    SELECT code_zone, region, row_number() OVER (PARTITION BY code_zone ORDER BY count(*) DESC, region) AS rn
+    FROM readings WHERE code_zone IS NOT NULL AND region IS NOT NULL GROUP BY code_zone, region)
+  WHERE rn = 1),
+by_key AS (
+  SELECT lower(trim(nfc_normalize(name))) AS key, min(code_zone) AS code, arg_min(name, code_zone) AS name
+  FROM names GROUP BY 1),
+new AS (
+  SELECT r.*, coalesce(r.code_zone, k.code) AS new_code, coalesce(n.name, k.name, r.region) AS new_region
+  FROM readings r LEFT JOIN names n ON n.code_zone = r.code_zone
+  LEFT JOIN by_key k ON r.code_zone IS NULL AND k.key = lower(trim(nfc_normalize(r.region))))
+SELECT * EXCLUDE (new_code, new_region) REPLACE (new_code AS code_zone, new_region AS region),
+  new_code IS DISTINCT FROM code_zone OR new_region IS DISTINCT FROM region AS repaired
+FROM new
+"""

@@ -32,6 +32,7 @@ CASES = [
     (readings_jobs.filter_year, readings_jobs.READINGS_OF_YEAR_SQL),
     (readings_jobs.filter_facet, readings_jobs.ALL_READINGS_SQL),
     (readings_jobs.latest_readings, readings_jobs.CURRENT_READINGS_SQL),
+    (readings_jobs.repair_regions, readings_jobs.REPAIRED_READINGS_SQL),
     (readings_jobs.snapshot_diff, readings_jobs.REVISION_CHANGES_SQL),
     (export_jobs.merge_snapshot_into_store, export_jobs.STORE_UPSERTED_WITH_NEWEST_PARQUET_SQL),
     (export_jobs.backfill_long_history, export_jobs.COMPLETE_PARQUET_HISTORY_LONG_SQL),
