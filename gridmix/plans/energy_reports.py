@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from gridmix.config import PARQUET_MEASURES, REGION, SECTOR, SECTORS, TIME, VALUE, ExportConfig
 from gridmix.operators.audits import QUARTER_HOUR_SECONDS, fold_name
 from gridmix.operators.filters import filter_year
+from gridmix.operators.forecasts import day_ahead_forecasts
 from gridmix.operators.revisions import complete_snapshots, newest_per_key, revision_order
 from gridmix.operators.stacking import stack_wide
 from gridmix.session import join_small, read_table
@@ -168,6 +169,11 @@ def fill_short_gaps(
     return with_gaps_filled(current, config.sectors, longest_gap)
 
 
+def forecast_consumption(spark: SparkSession, tables_dir: str, config: ExportConfig = DEFAULT) -> DataFrame:
+    """Every zone's consumption over the last four weeks beside its day-ahead forecast."""
+    return day_ahead_forecasts(read_table(spark, tables_dir, "consumption"), config.zone)
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their names.
 
 _CURRENT_ROWS = """
