@@ -11,10 +11,9 @@ memory. Words it does not hold are merged by the tokenizer itself.
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import sys
-import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridmix.llm.tables import read_table, written
 from gridmix.llm.tokens import WordIds, tokenizer_path, words_of
+from gridmix.session import new_work_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -133,12 +133,21 @@ class Lexicon:
 
 
 def share_lexicon(spark: SparkSession, compiled: np.ndarray) -> str:
-    """Hand the lexicon to all executors, also later ones; returns its file name."""
-    name = f"lexicon-{uuid.uuid4().hex}.npy"
-    path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), name)
-    np.save(path, compiled)
+    """Hand the lexicon to all executors, also later ones; returns its file name.
+
+    It lies in the shared work folder, from which each executor fetches it once.
+    """
+    content = io.BytesIO()
+    np.save(content, compiled)
+    path = new_work_path(spark, "lexicon") + ".npy"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file = place.getFileSystem(spark._jsc.hadoopConfiguration()).create(place)
+    try:
+        file.write(content.getvalue())
+    finally:
+        file.close()
     spark.sparkContext.addFile(path)
-    return name
+    return place.getName()
 
 
 def encode_decode(docs: DataFrame, tokenizer: str | None = None, words: int = LEXICON_WORDS, digests: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmix.llm.tables import read_table, written
+from gridmix.llm.tables import frequent_keys, join_frequent_apart, read_table, written
 
 SHARDS = 16
 # Levels of a column: 2 to this power.
@@ -101,21 +101,28 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Source, language and text size are the curve's dimensions. Row counts of
     the shards differ by one at most; slots count from 0 in each. A null text
     has size 1 and the checksum of an empty one; null languages and sources
-    are a value of their own. Equal texts of one source and language follow
-    each other. An empty table gives no rows; other columns are ignored.
+    are a value of their own. Equal texts follow each other, in the place that
+    source and language of the smallest doc_id among them give, so only a
+    shard's border can part them. An empty table gives no rows; other columns
+    are ignored.
     """
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = written(docs.select(
         "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
         (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
+        F.xxhash64(body).alias("text_key"),
     ), "shard_rows")
+    texts = rows.groupBy("text_key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "source", "lang")).alias("first"))
+    rows = written(join_frequent_apart(
+        rows.drop("source", "lang"), texts.select("text_key", "first.source", "first.lang"), ["text_key"], frequent_keys(texts, ["text_key"])
+    ), "placed_texts")
     leveled = rows.withColumn("_size_level", number_level(rows, "size"))
     for column in ("source", "lang"):
         levels = category_levels(rows, column)
         leveled = leveled.join(levels, F.col(column) == F.col("_value")).drop("_value")
     curve = hilbert_index([F.col("_source_level"), F.col("_lang_level"), F.col("_size_level")])
-    keyed = leveled.select("doc_id", "size", "text_crc32", curve.alias("curve_index"))
-    order = [F.col(c) for c in ("curve_index", "size", "text_crc32", "doc_id")]
+    keyed = leveled.select("doc_id", "size", "text_crc32", "text_key", curve.alias("curve_index"))
+    order = [F.col(c) for c in ("curve_index", "size", "text_key", "doc_id")]
     total = max(rows.count(), 1)
     placed = positions(keyed, order, "_place")
     shard = F.expr(f"_place * {shards} DIV {total}")
