@@ -24,6 +24,7 @@ from gridmix.config import (
     VALUE,
     ExportConfig,
 )
+from gridmix.functions.times import in_year
 from gridmix.operators.filters import filter_year
 from gridmix.operators.reshape import require_columns, to_long
 from gridmix.operators.revisions import (
@@ -220,6 +221,31 @@ def merge_snapshot_into_store(
     return publish_long(upsert_long(store, new_rows), config, {"snapshot_id": str(sid)})
 
 
+def long_or_refused(parsed: DataFrame, config: ExportConfig = DEFAULT) -> DataFrame:
+    """Long rows and overlong lines of parsed downloads in one table.
+
+    A long row has no ``reason``; an overlong line has one, and its text in
+    ``line``. So both can be stored by one pass that parses each line once.
+    """
+    sectors = [m for m in config.measures if m in set(config.sectors)]
+
+    def row(instant, region, sector, value, reason, line):
+        return F.struct(
+            F.col("snapshot_id").alias("snapshot_id"), F.col("line_no").alias("line_no"),
+            instant.cast("timestamp").alias(TIME), region.cast("string").alias(REGION),
+            sector.cast("string").alias(SECTOR), value.cast("double").alias(VALUE),
+            reason.cast("string").alias("reason"), line.cast("string").alias("line"),
+        )
+
+    none = F.lit(None)
+    bands = F.array(*[
+        row(F.col(TIME), F.col(REGION), F.lit(s), F.col(s), none, none) for s in sectors
+    ])
+    refused = F.array(row(none, none, none, none, F.lit("too_many_fields"), F.col("line")))
+    rows = parsed.select(F.inline(F.when(F.col("too_many"), refused).otherwise(bands)))
+    return rows.where(F.col("reason").isNotNull() | in_year(F.col(TIME), config.year, config.zone))
+
+
 class CsvOutputs(NamedTuple):
     """What a set of whole CSV downloads turns into."""
 

@@ -1,19 +1,21 @@
 """Streaming CSV downloads into long rows.
 
 Each arriving file holds whole downloads, header line included, so every
-micro-batch matches its data lines to the headers it carries. Per batch the
-job writes three outputs under the batch id, replacing anything a crashed
-attempt of the same batch left: the long rows, the quarantined overlong lines
-and the downloads whose header cannot be loaded. A restart therefore yields
-each row exactly once.
+micro-batch matches its data lines to the headers it carries. Each line is
+parsed once: the long rows and the quarantined overlong lines are stored in
+one table and told apart by ``reason``. A second table lists the downloads
+whose header cannot be loaded. Both are written under the batch id and replace
+anything a crashed attempt of the same batch left, so a restart yields each
+row exactly once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmix.config import ExportConfig
-from gridmix.plans.export_jobs import csv_exports_to_long
+from gridmix.config import LONG_COLUMNS, ExportConfig
+from gridmix.plans.export_jobs import csv_exports_to_long, long_or_refused
 from gridmix.streaming.common import (
     LINES_SCHEMA,
     file_stream,
@@ -22,26 +24,27 @@ from gridmix.streaming.common import (
     table_source,
 )
 
-LONG_SCHEMA = (
+ROWS_SCHEMA = (
     "snapshot_id bigint, line_no bigint, date_heure timestamp, region string, "
-    "filiere string, consommation double"
-)
-QUARANTINE_SCHEMA = "snapshot_id bigint, line_no bigint, reason string, line string"
-FAULTS_SCHEMA = (
-    "snapshot_id bigint, missing array<string>, clashes array<string>, "
-    "extras array<string>, ok boolean"
+    "filiere string, consommation double, reason string, line string"
 )
 
 
-def _read_outputs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _stored_rows(spark: SparkSession, home: str) -> DataFrame:
     try:
-        return spark.read.parquet(path).select(*[f.split(" ")[0] for f in schema.split(", ")])
-    except Exception as exc:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+        return spark.read.schema(ROWS_SCHEMA).parquet(f"{home}/rows")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # no batch has written yet
+            return spark.createDataFrame([], ROWS_SCHEMA)
         raise
 
 
+def quarantined_lines(spark: SparkSession, home: str) -> DataFrame:
+    """The overlong lines that the stream at ``home`` has met so far."""
+    refused = _stored_rows(spark, home).where("reason is not null")
+    return refused.select("snapshot_id", "line_no", "reason", "line")
+
+
 def stream_csv_exports_to_long(
     spark: SparkSession,
     source_folder: str,
@@ -52,25 +55,24 @@ def stream_csv_exports_to_long(
 ) -> DataFrame:
     """Process all arriving CSV download files, then stop; returns the long rows.
 
-    Outputs live under ``home``: ``long``, ``quarantine`` and ``header_faults``,
-    each partitioned by micro-batch id.
+    Outputs live under ``home``: ``rows`` and ``header_faults``, each
+    partitioned by micro-batch id; ``quarantined_lines`` reads the lines that
+    were refused.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch's lines are kept while its three outputs are written; this
-        # measured faster than keeping the wider parsed rows.
+        # The lines are read twice, for the headers and for the rows.
         batch.persist()
         try:
             out = csv_exports_to_long(batch, config)
-            for name, df in (
-                ("long", out.long), ("quarantine", out.quarantine), ("header_faults", out.faults)
-            ):
+            rows = long_or_refused(out.parsed, config)
+            for name, df in (("rows", rows), ("header_faults", out.faults)):
                 df.write.mode("overwrite").parquet(f"{home}/{name}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
     lines = file_stream(spark, source_folder, LINES_SCHEMA, source_glob, files_per_batch)
-    run_to_completion(lines.writeStream.foreachBatch(handle), f"{home}/checkpoint")
-    return _read_outputs(spark, f"{home}/long", LONG_SCHEMA)
+    run_to_completion(lines.writeStream.foreachBatch(handle), f"{home}/progress")
+    return _stored_rows(spark, home).where("reason is null").select("snapshot_id", "line_no", *LONG_COLUMNS)
 
 
 def stream_csv_exports_to_long_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

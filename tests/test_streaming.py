@@ -17,7 +17,7 @@ from gridmix.operators.revisions import latest_readings
 from gridmix.plans import export_jobs
 from gridmix.sinks.catalog import publish
 from gridmix.streaming import readings_stream
-from gridmix.streaming.csv_stream import stream_csv_exports_to_long
+from gridmix.streaming.csv_stream import quarantined_lines, stream_csv_exports_to_long
 from gridmix.streaming.refresh import SNAPSHOT_KEY, published_snapshot, refresh_latest
 from lines import GOLDEN
 
@@ -108,6 +108,8 @@ def test_csv_exports_stream_in_waves(spark, odd):
     assert rows(final) == Counter(norm(r) for r in ref.lenient_long(odd))
     faults = spark.read.parquet(f"{home}/header_faults")
     assert faults.where("ok").count() == 0
+    refused = export_jobs.csv_exports_to_long(spark.read.parquet(f"{odd}/export_lines.parquet")).quarantine
+    assert refused.count() > 0 and rows(quarantined_lines(spark, home)) == rows(refused)
 
 
 def manifest_file(spark, folder, name, records):
