@@ -1,10 +1,10 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card and phone numbers, network addresses and dates are mapped one to one
-onto others of their format by a keyed Feistel network: two halves of a value
+Card, account, phone and social security numbers, network addresses and dates
+are mapped one to one onto others of their format by a keyed Feistel network: two halves of a value
 change each other in turn by keyed digests. Equal values get equal pseudonyms
-in every document, different values different ones, and a card number keeps a
-valid check digit, a date its century. E-mail addresses and hexadecimal keys
+in every document, different values different ones, and card and account
+numbers keep valid check digits, a date its century. E-mail addresses and hexadecimal keys
 get keyed digests of their kind. Only what passes its format's check counts.
 """
 
@@ -23,6 +23,21 @@ KEY_SETTING = "spark.gridmix.pseudonymSecret"
 ROUNDS = 8
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\d)"
+# Version 6: addresses in use begin with four hexadecimal digits; "::" stands for zeros.
+GROUP = "[0-9a-fA-F]{1,4}"
+ADDRESS_6 = (
+    rf"(?<![\w:.])(?:[23][0-9a-fA-F]{{3}}|[fF][c-eC-E][0-9a-fA-F]{{2}})"
+    rf"(?:(?::{GROUP}){{7}}|(?::{GROUP}){{0,5}}::(?:{GROUP}(?::{GROUP}){{0,5}})?)(?!\w|[:.]\w|::)"
+)
+# Countries whose account numbers have the international form.
+ACCOUNT_COUNTRIES = (
+    "AD AE AL AT AZ BA BE BG BH BR BY CH CR CY CZ DE DK DO EE EG ES FI FO FR GB GE GI GL GR GT HR HU IE IL IQ IS IT JO KW KZ "
+    "LB LC LI LT LU LV LY MC MD ME MK MR MT MU NL NO PK PL PS PT QA RO RS SA SC SD SE SI SK SM ST SV TL TN TR UA VA VG XK"
+)
+# The country, two check digits, then letters and digits, together or in groups of four.
+ACCOUNT = rf"(?<!\w)(?:{'|'.join(ACCOUNT_COUNTRIES.split())})\d\d(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{2,7}}(?: [A-Z0-9]{{1,3}})?)(?!\w)"
+# US social security numbers that can have been issued.
+SOCIAL = r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 # Year first, or day (or month) first; a time may follow.
 DATE = (
     r"(?<![\w.-])(?:(?:19|20)\d\d-\d\d-\d\d|(?<!/)(?:19|20)\d\d/\d\d/\d\d(?!/)"
@@ -40,7 +55,7 @@ PHONE = (
     rf"|{NATIONAL}"
 )
 # Groups of digits of which some may be a card: other numbers can stand next to it.
-NUMBERS = rf"(?<![\w.])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+(?!\w)(?:[ -](?!{DATE}|{NATIONAL})\d{{1,19}}+(?!\w))*+"
+NUMBERS = rf"(?<![\w.])(?=\d(?:[ -]?\d){{12}})\d{{1,19}}+(?!\w)(?:[ -](?!{DATE}|{NATIONAL}|{SOCIAL})\d{{1,19}}+(?!\w))*+"
 # How cards are written; a trailing separator belongs to what follows.
 CARD = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{7,13}|\d{8}[ -]\d{8})[ -]?$"
 # Digits that the numbers of known card issuers begin with; lists of years do not.
@@ -50,7 +65,7 @@ COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Groups of digits that are put together at once, since each step copies what is done.
 GROUPS_TOGETHER = 64
 SECRET = r"(?<!\w)[0-9a-fA-F]{32,64}(?!\w)"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, NUMBERS, SECRET))
+PERSONAL = "|".join((EMAIL, ADDRESS, ADDRESS_6, SECRET, ACCOUNT, SOCIAL, DATE, PHONE, NUMBERS))
 
 
 def once(value: Column, then) -> Column:
@@ -187,6 +202,64 @@ def address(value: Column, key: Column) -> Column:
     return once(F.transform(F.split(value, r"\."), lambda x: x.cast("int")), changed)
 
 
+def address_6(value: Column, key: Column) -> Column:
+    """Another IPv6 address, written in full; what has too many groups stays.
+
+    The first group tells the kind of address and stays. The two halves are
+    mapped on their own, so addresses of one network stay in one network.
+    """
+    def changed(groups: Column) -> Column:
+        word = F.lit(65536).cast("bigint")
+        part = lambda i: F.conv(groups[i], 16, 10).cast("bigint")
+        pair = lambda i: part(i) * word + part(i + 1)
+        words = lambda x: (F.floor(x / word), x % word)
+        kind = F.lower(groups[0])
+        network = permuted(part(1), pair(2), word, word * word, F.concat_ws("|", key, F.lit("network"), kind))
+        host = permuted(pair(4), pair(6), word * word, word * word, F.concat(key, F.lit("host")))
+        put = lambda n, h: F.concat_ws(":", kind, *(F.lower(F.hex(x)) for x in (n["l"], *words(n["r"]), *words(h["l"]), *words(h["r"]))))
+        return F.when(F.size(groups) == 8, once(network, lambda n: once(host, lambda h: put(n, h)))).otherwise(value)
+
+    sides = F.transform(F.split(value, "::"), lambda side: F.filter(F.split(side, ":"), lambda g: g != ""))
+    front, back = sides[0], F.coalesce(F.get(sides, F.lit(1)), F.array().cast("array<string>"))
+    return once(F.concat(front, F.array_repeat(F.lit("0"), 8 - F.size(front) - F.size(back)), back), changed)
+
+
+def rest_of_97(text: Column) -> Column:
+    """The number that ``text`` stands for, modulo 97; A counts as 10, Z as 35."""
+    def add(rest: Column, letter: Column) -> Column:
+        is_digit = letter.rlike(r"\d")
+        return (rest * F.when(is_digit, 10).otherwise(100) + F.when(is_digit, letter.cast("int")).otherwise(F.ascii(letter) - 55)) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def account_checks(value: Column) -> Column:
+    """Whether an account number has enough digits and right check digits."""
+    moved = lambda plain: F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))
+    return (F.length(digits_of(value)) >= 8) & (rest_of_97(moved(F.replace(value, F.lit(" ")))) == 1)
+
+
+def account(value: Column, key: Column) -> Column:
+    """Another account number of the same country and layout with right check digits; letters stay."""
+    def changed(plain: Column) -> Column:
+        country, body = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+        digits = permuted_digits(digits_of(body), F.concat_ws("|", key, F.lit("account"), country))
+        check = lambda d: F.lpad((98 - rest_of_97(F.concat(refilled(body, d), country, F.lit("00")))).cast("string"), 2, "0")
+        return once(digits, lambda d: refilled(value, F.concat(check(d), d)))
+
+    return once(F.replace(value, F.lit(" ")), changed)
+
+
+def social(value: Column, key: Column) -> Column:
+    """Another social security number that can have been issued."""
+    parts = F.transform(F.split(value, "-"), lambda x: x.cast("int"))
+    # 898 areas, as 666 is left out, with 99 groups of 9999 numbers each.
+    area = parts[0] - F.when(parts[0] > 666, 2).otherwise(1)
+    pair = permuted(area, (parts[1] - 1) * 9999 + parts[2] - 1, F.lit(898), F.lit(99 * 9999), F.concat(key, F.lit("social")))
+    return once(pair, lambda p: F.format_string(
+        "%03d-%02d-%04d", p["l"] + F.when(p["l"] > 664, 2).otherwise(1), F.floor(p["r"] / 9999) + 1, p["r"] % 9999 + 1))
+
+
 def date(value: Column, key: Column) -> Column:
     """Another day of the same century, written alike; what is no date stays.
 
@@ -229,13 +302,20 @@ def secret(value: Column, key: Column) -> Column:
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one piece of personal data found by ``PERSONAL``."""
     mail = F.lower(value)
+    # A card can follow what only looks like the beginning of an account number.
+    front = F.regexp_extract(value, r"^[A-Z]{2}\d\d ", 0)
+    numbers = F.substring(value, F.length(front) + 1, F.length(value))
     return (
         F.when(value.contains("@"), F.concat(letters(mail, key, 12), F.lit("@"), letters(F.substring_index(mail, "@", -1), key, 8), F.lit(".example")))
         .when(value.rlike(r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"), address(value, key))
+        .when(value.contains(":"), address_6(value, key))
+        .when(value.rlike(f"^{SECRET}$"), secret(value, key))
+        .when(value.rlike("^[A-Z]") & account_checks(value), account(value, key))
+        .when(numbers.rlike("[A-Z]"), value)
+        .when(value.rlike(f"^{SOCIAL}$"), social(value, key))
         .when(value.rlike(f"^{DATE}$"), date(value, key))
         .when(value.rlike(f"^(?:{PHONE})$"), phone(value, key))
-        .when(value.rlike(f"^{SECRET}$"), secret(value, key))
-        .otherwise(cards(value, key))
+        .otherwise(F.concat(front, cards(numbers, key)))
     )
 
 

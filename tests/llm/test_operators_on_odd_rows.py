@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import ipaddress
 import os
 import random
 import re
@@ -286,6 +287,44 @@ def test_dates_of_all_layouts_are_replaced(spark):
     assert pseudonyms_of(spark, others) == others
 
 
+def test_account_numbers_keep_country_layout_and_check(spark):
+    # Made-up account numbers with right check digits, and a made-up card number.
+    rest = lambda x: int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97
+    accounts = ["DE89370400440532013000", "GB82WEST12345698765432", "FR1420041010050500013M02606"]
+    spaced = [" ".join(re.findall(".{1,4}", a)) for a in accounts]
+    found = pseudonyms_of(spark, [*accounts, *spaced, f"to {accounts[0]}, 4799134681044206"])
+    for old, new, apart in zip(accounts, found, found[3:]):
+        assert new != old and rest(old) == rest(new) == 1 and apart == " ".join(re.findall(".{1,4}", new))
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old) and new[:2] == old[:2]
+    assert found[6].startswith(f"to {found[0]}, ") and "4799134681044206" not in found[6]
+    others = ["DE88370400440532013000", "GB12 WEST 1234 5698 7654 32", "AB12CDEFGHIJKLMNOP"]
+    assert pseudonyms_of(spark, others) == others
+    card, behind = pseudonyms_of(spark, ["4799 1346 8104 4206", "DE12 4799 1346 8104 4206"])
+    assert behind == f"DE12 {card}"
+
+
+def test_social_security_numbers_can_have_been_issued(spark):
+    # Made-up numbers.
+    numbers = [f"{a:03}-{g:02}-{n:04}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for n in (1, 9999)]
+    found = pseudonyms_of(spark, numbers)
+    assert len(set(found)) == len(numbers) and not set(found) & set(numbers)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in found)
+    others = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-4567", "123-45-0000", "1-123-45-6789"]
+    assert pseudonyms_of(spark, others) == others
+
+
+def test_long_network_addresses_have_one_pseudonym_each(spark):
+    # Made-up addresses; the first three are the same.
+    texts = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334", "2001:db8:0::8a2e:370:7334", "2001:db8::1", "fe80::"]
+    found = pseudonyms_of(spark, texts)
+    parsed = [ipaddress.ip_address(x) for x in found]
+    assert found[0] == found[1] == found[2] and len(set(parsed)) == 3 and str(parsed[0]) != texts[0]
+    assert found[0].split(":")[:4] == found[3].split(":")[:4] and found[4].startswith("fe80:")
+    assert pseudonyms_of(spark, [f"at {texts[0]}: up.", f"{texts[0]}."]) == [f"at {found[0]}: up.", f"{found[0]}."]
+    others = ["2024:10:30", "std::vector", "2001:1:2:3:4:5:6:7:8", "12:30:45", "face::off"]
+    assert pseudonyms_of(spark, others) == others
+
+
 def test_one_phone_number_has_one_pseudonym(spark):
     # Made-up phone numbers.
     found = pseudonyms_of(spark, ["+1 (269) 555-3296", "+12695553296", "(269) 555-3296", "1-269-555-3296", "+33 6 12 34 56 78", "+33612345678", "06 12 34 56 78"])
