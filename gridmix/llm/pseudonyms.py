@@ -315,7 +315,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.rlike(f"^{SOCIAL}$"), social(value, key))
         .when(value.rlike(f"^{DATE}$"), date(value, key))
         .when(value.rlike(f"^(?:{PHONE})$"), phone(value, key))
-        .otherwise(F.concat(front, cards(numbers, key)))
+        .otherwise(F.concat(front, once(numbers, lambda n: cards(n, key))))
     )
 
 
