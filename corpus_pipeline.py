@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of tables, and returns documents again; the last one returns the
-places of all pieces in the packed sequences.
+sequences, with their token ids and the place of each document's pieces.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the tokens of all documents into sequences."""
-    return packing.pack_documents(docs)
+    """Join the tokens of all documents into full sequences."""
+    return packing.sequences(docs)
 
 
 STAGES = [

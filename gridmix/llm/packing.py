@@ -184,16 +184,23 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SE
 
 
 def sequences(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The packed sequences themselves: sequence_id, ids and their doc_ids.
+    """The packed sequences themselves: sequence_id, ids, doc_ids and pieces.
 
-    A sequence gathers at most ``size`` tokens, so its group stays small.
+    ``pieces`` says for each document's part where it lies, in the order of the
+    ids, so that training can keep documents apart. Rows may repeat an id. A
+    sequence gathers at most ``size`` tokens, so its group stays small.
     """
     with open(tokenizer_path(tokenizer), encoding="utf-8") as file:
         definition = file.read()
-    placed = pack(written(token_pieces(docs, definition, size, with_ids=True), "pieces"), size)
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id")))
-    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids")
+    numbered = token_pieces(docs, definition, size, with_ids=True).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = written(numbered, "pieces")
+    # Pieces are placed without their ids, since all of a common length meet in few tasks.
+    placed = pack(pieces.drop("ids"), size)
+    filled = pieces.select("_piece", "ids").join(placed, "_piece")
+    place = F.struct("offset", "doc_id", "piece", "start", "length", "ids_crc32")
+    parts = F.array_sort(F.collect_list(F.struct(place.alias("place"), "ids")))
+    return filled.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.place.doc_id").alias("doc_ids"), F.col("parts.place").alias("pieces")
     )
 
 

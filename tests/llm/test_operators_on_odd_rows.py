@@ -79,6 +79,13 @@ def test_sequences_hold_the_ids(docs, tokenizer):
     assert Counter(i for r in found for i in r.ids) == wanted
 
 
+def test_sequences_of_rows_that_share_an_id(spark, tokenizer):
+    texts = {"one two", "three four five", "six"}
+    df = spark.createDataFrame([(i, t) for i in (7, None) for t in texts], "doc_id bigint, text string")
+    found = [(p.doc_id, tuple(r.ids[p.offset:p.offset + p.length])) for r in packing.sequences(df, size=64).collect() for p in r.pieces]
+    assert Counter(found) == Counter((i, (*ids_of(tokenizer, t), 0)) for i in (7, None) for t in texts)
+
+
 def test_lexicon_round_trip_equals_the_tokenizer(docs, none, tokenizer):
     for row in lexicon.encode_decode(docs, words=40).collect():
         ids = ids_of(tokenizer, made_up_texts()[row.doc_id])
