@@ -32,10 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 64
-# Distinct stretches of one anchor that meet in one task; beyond it their strings are counted one by one.
-TOGETHER = 20_000
-# Bytes of stretches that are sorted at once, to bound a task's memory.
-SORTED_TOGETHER = 2_000_000
+# Bytes of stretches that are sorted at once, to bound a task's memory. An anchor
+# whose different stretches have more gets its strings counted one by one.
+TOGETHER = 2_000_000
 # Bytes of a long text that are searched for anchors at once.
 SEARCHED_TOGETHER = 1 << 22
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -123,7 +122,7 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
         new = np.empty(n, np.int64)
         new[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
         if new.max() == n:
-            return order
+            return order.astype(np.int32)
         rank = (new << 32) | np.concatenate([new[width:], np.zeros(min(width, n), np.int64)])[:n]
         width *= 2
         order = np.argsort(rank, kind="stable")
@@ -141,12 +140,12 @@ def repeated_starts(codes: np.ndarray, size: int) -> np.ndarray:
     """
     n = len(codes)
     order = suffix_order(codes)
-    place = np.empty(n, np.int64)
+    place = np.empty(n, np.int32)
     place[order] = np.arange(n)
     before = codes[order - 1]
     put_in_front = place[order - 1]
-    by_letter = np.argsort(before, kind="stable")
-    last = np.full(n, -1, np.int64)  # the row before with the same letter in front
+    by_letter = np.argsort(before, kind="stable").astype(np.int32)
+    last = np.full(n, -1, np.int32)  # the row before with the same letter in front
     same = before[by_letter[1:]] == before[by_letter[:-1]]
     last[by_letter[1:][same]] = by_letter[:-1][same]
 
@@ -154,8 +153,8 @@ def repeated_starts(codes: np.ndarray, size: int) -> np.ndarray:
     apart[0] = apart[n] = True
     ordered = codes[order]
     apart[1:n] = ordered[1:] != ordered[:-1]
-    new = np.flatnonzero(apart[:n])
-    far = np.flatnonzero(last != np.arange(n) - 1)
+    new = np.flatnonzero(apart[:n]).astype(np.int32)
+    far = np.flatnonzero(last != np.arange(n) - 1).astype(np.int32)
     apart[put_in_front[last < 0]] = True
     far = far[last[far] >= 0]
     near = last == np.arange(n) - 1
@@ -174,10 +173,9 @@ def repeated_starts(codes: np.ndarray, size: int) -> np.ndarray:
 
 def repeated_strings(texts: list[bytes], size: int) -> list[np.ndarray]:
     """For each stretch whether each of its strings occurs elsewhere in ``texts``."""
-    letters = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int64), -1) for t in texts])
+    letters = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int32), np.int32(-1)) for t in texts])
     ends = letters < 0
-    used, codes = np.unique(letters[~ends], return_inverse=True)
-    letters[~ends] = codes + ends.sum() + 1
+    letters[~ends] = np.unique(letters[~ends], return_inverse=True)[1] + ends.sum() + 1
     letters[ends] = np.arange(ends.sum(), 0, -1)  # every end is a letter of its own
     found = repeated_starts(letters, size)
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
@@ -208,29 +206,30 @@ def cut_stretches(docs: DataFrame, distinct: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(cut, "anchor bigint, digest bigint, bytes binary")
 
 
-def sorted_search(cuts: DataFrame, size: int) -> DataFrame:
-    """Repeated runs of strings among stretches that share an anchor."""
+def sorted_search(cuts: DataFrame, size: int, together: int) -> DataFrame:
+    """Repeated runs of strings among stretches that share an anchor.
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    No anchor may have more than ``together`` bytes of stretches.
+    """
 
-        def found(group: pd.DataFrame) -> pd.DataFrame:
-            rows = []
-            for anchor, digest, flags in zip(group["anchor"], group["digest"], repeated_strings(list(group["bytes"]), size)):
-                rows += [(anchor, digest, int(a), int(n)) for a, n in zip(*runs(flags))]
-            return pd.DataFrame(rows, columns=["anchor", "digest", "at", "n"])
+    def found(group: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for anchor, digest, flags in zip(group["anchor"], group["digest"], repeated_strings(list(group["bytes"]), size)):
+            rows += [(anchor, digest, int(a), int(n)) for a, n in zip(*runs(flags))]
+        return pd.DataFrame(rows, columns=["anchor", "digest", "at", "n"])
 
-        # Rows come sorted by anchor; whole anchors are searched together.
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows come sorted by anchor; as many whole anchors as the limit allows are searched at once.
+        held = None
         for batch in batches:
-            held.append(batch)
-            if sum(b["bytes"].map(len).sum() for b in held) >= SORTED_TOGETHER:
-                rows = pd.concat(held)
-                open_anchor = rows["anchor"] == rows["anchor"].iloc[-1]
-                if not open_anchor.all():
-                    yield found(rows[~open_anchor])
-                    held = [rows[open_anchor]]
-        if held and sum(map(len, held)):
-            yield found(pd.concat(held))
+            held = batch if held is None else pd.concat([held, batch])
+            while (until := held["bytes"].map(len).cumsum().to_numpy())[-1] > together:
+                new_anchor = np.flatnonzero(np.diff(held["anchor"])) + 1
+                whole = int(new_anchor[until[new_anchor - 1] <= together][-1])
+                yield found(held[:whole])
+                held = held[whole:]
+        if held is not None:
+            yield found(held)
 
     parts = int(cuts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return cuts.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInPandas(search, "anchor bigint, digest bigint, at int, n int")
@@ -277,9 +276,12 @@ def repeated_spans(docs: DataFrame, size: int = MIN_BYTES, together: int = TOGET
     mixed = repeated.where("mixed")
     distinct = mixed.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "strings")).alias("one"))
     distinct = written(distinct.select("anchor", "digest", "n", "one.*"), "distinct_stretches")
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > together).select("anchor")
-    parts = sorted_search(cut_stretches(docs, distinct.join(crowded, "anchor", "left_anti"), size), size)
-    if not crowded.isEmpty():
+    n_bytes = distinct.groupBy("anchor").agg(F.sum(F.col("strings") + size - 1).alias("n"))
+    crowded = written(n_bytes.where(F.col("n") > together).select("anchor"), "crowded_anchors")
+    if crowded.isEmpty():
+        parts = sorted_search(cut_stretches(docs, distinct, size), size, together)
+    else:
+        parts = sorted_search(cut_stretches(docs, distinct.join(crowded, "anchor", "left_anti"), size), size, together)
         parts = parts.union(counted_search(cut_stretches(docs, distinct.join(crowded, "anchor"), size), size))
     # Stretches of several texts repeat as a whole; of the others, the one place is known.
     keys = ["anchor", "digest"]
@@ -298,17 +300,11 @@ def without_spans(text: bytes, first: np.ndarray, strings: np.ndarray, size: int
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), len(runs(gone)[0])
 
 
-def remove_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
-    """Each document's bytes without those in strings that occur elsewhere.
+def what_remains(docs: DataFrame, size: int, as_text: bool) -> DataFrame:
+    """``remove_repeats`` for unique ids, with ``kept`` as text or as bytes.
 
-    Returns doc_id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and
-    ``kept`` (what remains, as bytes). A string of ``size`` bytes that starts
-    anywhere else too, in the same or another document, is removed wherever it
-    occurs. Rows that repeat both id and text are one document and give one row.
-    A null text counts as empty; an empty table gives no rows; other columns are
-    ignored.
+    As text, letters that have lost a part of their bytes are left out.
     """
-    docs, ids = distinct_documents(docs)
     spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,14 +314,27 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
                 text = (value.as_py() or "").encode()
                 places = np.array([(s["first"], s["strings"]) for s in spans.as_py() or []], np.int64).reshape(-1, 2)
                 kept, removed, n = without_spans(text, places[:, 0], places[:, 1], size) if len(places) else (text, 0, 0)
-                rows.append((doc_id, len(text), removed, n, kept))
+                rows.append((doc_id, len(text), removed, n, kept.decode(errors="ignore") if as_text else kept))
             columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    removed = joined.mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return with_former_ids(removed, ids, "doc_id")
+    return joined.mapInArrow(remove, f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept {'string' if as_text else 'binary'}")
+
+
+def remove_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
+    """Each document's bytes without those in strings that occur elsewhere.
+
+    Returns doc_id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and
+    ``kept`` (what remains, as bytes). A string of ``size`` bytes that starts
+    anywhere else too, in the same or another document, is removed wherever it
+    occurs. Rows that repeat both id and text are one document and give one row.
+    A null text counts as empty; an empty table gives no rows; other columns are
+    ignored.
+    """
+    docs, ids = distinct_documents(docs)
+    return with_former_ids(what_remains(docs, size, as_text=False), ids, "doc_id")
 
 
 def without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
@@ -337,14 +346,8 @@ def without_repeats(docs: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     id and text, one stays.
     """
     docs, ids = distinct_documents(docs)
-    removed = remove_repeats(docs, size).where("n_removed > 0")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [x.as_py().decode(errors="ignore") for x in batch["kept"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["_id", "_text"])
-
-    changed = removed.select("doc_id", "kept").mapInArrow(decode, "_id bigint, _text string")
+    # One Python step for both removing and decoding: each has workers of its own in every executor.
+    changed = what_remains(docs, size, as_text=True).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_text"))
     joined = docs.join(changed, docs["doc_id"] == changed["_id"], "left")
     text = F.coalesce(changed["_text"], docs["text"])
     new = {"text": text, "n_chars": F.length(text).cast("bigint")}

@@ -178,6 +178,32 @@ def test_repeated_strings_equal_brute_force(docs, together):
     assert {(r.doc_id, r.first + k) for r in found for k in range(r.strings)} == wanted
 
 
+def test_one_common_passage_does_not_fill_a_task(spark, monkeypatch):
+    # Made-up letters around one passage: all its anchors have hundreds of different stretches.
+    rng, limit, search = random.Random(3), 40_000, repeats.repeated_strings
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = noise(260)
+    texts = [noise(150) + passage + noise(150) for _ in range(300)]
+
+    def bounded(stretches, size):
+        assert sum(map(len, stretches)) <= limit
+        return search(stretches, size)
+
+    monkeypatch.setattr(repeats, "repeated_strings", bounded)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = repeats.repeated_spans(df, together=limit).collect()
+    counts = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    wanted = {(d, i) for d, t in enumerate(texts) for i in range(len(t) - 199) if counts[t[i:i + 200]] > 1}
+    assert {(r.doc_id, r.first + k) for r in found for k in range(r.strings)} == wanted
+
+
+def test_repeats_are_removed_and_decoded_in_one_python_step(docs, capsys):
+    repeats.without_repeats(docs.select("doc_id", "text")).explain()
+    repeats.remove_repeats(docs).explain()
+    texts, coded = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert texts.count("MapInArrow") == coded.count("MapInArrow") > 0
+
+
 def test_texts_lose_their_repeats(docs, none):
     found = repeats.without_repeats(docs)
     assert found.columns == docs.columns
